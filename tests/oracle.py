@@ -20,11 +20,11 @@ def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value, digits: int):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
-            return "nan"
+            return None
         r = round(value, digits)
         return 0.0 if r == 0 else r
     if isinstance(value, (list, tuple)):
@@ -37,8 +37,7 @@ def _norm(value, digits: int):
 def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v if not (isinstance(v, float) and pd.isna(v)) else None, digits)
-                         for v in rec))
+        out.append(tuple(_norm(v, digits) for v in rec))
     return sorted(out, key=repr)
 
 
