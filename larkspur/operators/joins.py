@@ -50,15 +50,20 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                    hot_rows: int = DEFAULT_HOT_ROWS,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                   salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                   dim_bytes: int | None = None) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on the column ``key``.
 
     ``how`` is ``inner`` or ``left`` (fact rows kept).  The result has the
     columns of ``fact`` followed by those of ``dim`` other than ``key``.
+    ``dim_bytes`` is a known bound on the dimension's size; without it the
+    optimizer's estimate is used (for a join that estimate is a cross-product
+    bound, so callers that know better pass their own).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if fits_broadcast(dim, broadcast_bytes):
+    size = estimated_bytes(dim) if dim_bytes is None else dim_bytes
+    if size is not None and size <= broadcast_bytes:
         return fact.join(F.broadcast(dim), key, how)
 
     hot = F.broadcast(hot_keys(fact, key, hot_rows, max_hot_keys))

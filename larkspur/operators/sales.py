@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.operators.joins import skew_safe_join
+from larkspur.operators.joins import estimated_bytes, skew_safe_join
 from larkspur.sources.retail import RetailTables
 
 MONEY = T.DecimalType(18, 2)
@@ -57,10 +57,22 @@ def product_categories(t: RetailTables) -> DataFrame:
                           "product_category_name")
 
 
+def product_categories_bytes(t: RetailTables) -> int | None:
+    """A size bound for :func:`product_categories`: the translation table has
+    one row per native name, so the join keeps at most one row per product,
+    each no wider than a product row plus a translation row."""
+    products = estimated_bytes(t.products.select("product_id", "product_category_name"))
+    names = estimated_bytes(t.category_names)
+    if products is None or names is None:
+        return None
+    return 2 * products + names
+
+
 def lines_with_category(t: RetailTables) -> DataFrame:
     """Order lines whose product has a translated category."""
     lines = t.order_lines.select("order_id", "product_id", "price")
-    return skew_safe_join(lines, product_categories(t), "product_id")
+    return skew_safe_join(lines, product_categories(t), "product_id",
+                          dim_bytes=product_categories_bytes(t))
 
 
 def sales_fact(t: RetailTables) -> DataFrame:
