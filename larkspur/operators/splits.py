@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.hashing import HASH_BITS
 
-DEFAULT_BUCKET_BITS = 10
+DEFAULT_BUCKET_BITS = 16
 
 
 def with_position(df: DataFrame, hash_col: str, tie_cols: list[str],
@@ -27,7 +27,8 @@ def with_position(df: DataFrame, hash_col: str, tie_cols: list[str],
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most 2**bucket_bits rows: a single-task window here is cheap and bounded.
+    # At most 2**bucket_bits rows (65,536 by default, about 1 MB): a single-task
+    # window over them is cheap, and the result is small enough to broadcast.
     offsets = counts.select(
         "_bucket",
         F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"),

@@ -136,11 +136,17 @@ def tuning_grid_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refit(spark: SparkSession, base_dir: str, params: dict | None = None):
-    """Fit the three final models on every training month."""
+    """Fit the three final models on every training month, concurrently
+    (each fit is its own sequence of Spark jobs)."""
+    from concurrent.futures import ThreadPoolExecutor
+
     params = {**FINAL, **(params or {})}
     data, bins = model_panel(spark, base_dir)
     train = data.where(F.col("split") == "train")
-    models = {kind: estimator(kind, value, bins).fit(train) for kind, value in params.items()}
+    with ThreadPoolExecutor(max_workers=len(params)) as pool:
+        futures = {kind: pool.submit(estimator(kind, value, bins).fit, train)
+                   for kind, value in params.items()}
+        models = {kind: f.result() for kind, f in futures.items()}
     return models, data
 
 

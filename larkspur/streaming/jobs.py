@@ -17,6 +17,7 @@ checkpoint paths and a trigger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,9 +92,13 @@ def start_monthly_sales(lines: DataFrame, t: RetailTables, table_path: str, chec
 
     Each line is joined to the (static) product categories and to the order
     and buyer rows of its order, then summed per panel key in the checkpointed
-    state; the sums are exact decimals."""
+    state; the sums are exact decimals.  The static order/buyer side is
+    persisted once, so micro-batches do not recompute that join; tables too
+    large to keep should instead be stored bucketed by ``order_id``, so each
+    micro-batch shuffles only its own lines."""
     orders = (S.order_buyers(t).where(F.col(S.STATE).isNotNull())
-              .select("order_id", "year", "month", S.STATE))
+              .select("order_id", "year", "month", S.STATE)
+              .persist(StorageLevel.MEMORY_AND_DISK))
     enriched = (lines.select("order_id", "product_id", "price")
                 .join(S.product_categories(t), "product_id", "inner")
                 .join(orders, "order_id", "inner"))
