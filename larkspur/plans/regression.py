@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import panel as PN
 from larkspur.operators import sales as S
+from larkspur.operators import tree_batch as TB
 from larkspur.operators import trees as TR
 from larkspur.operators.metrics import regression_metrics
 from larkspur.operators.splits import ceil_share, contiguous_folds
@@ -38,7 +39,8 @@ def model_panel(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     n = F.col("_n")
     fold = F.when(F.col("split") == "train",
                   contiguous_folds(F.col("_pos"), n - ceil_share(n, 2), PN.FOLDS))
-    out = TR.assemble(split.withColumn("fold", fold), PN.FEATURES).drop("_pos", "_n")
+    out = (TR.assemble(split.withColumn("fold", fold), PN.FEATURES)
+           .withColumnRenamed("_pos", "rid").drop("_n"))
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
     return out, TR.bins_for(out, PN.FEATURES)
 
@@ -102,15 +104,87 @@ def _cv(spark: SparkSession, base_dir: str, kind: str, values: list) -> DataFram
     return TR.mean_fold_metrics(spark, rows, kind, param)
 
 
+def _fold_models(folds: DataFrame, replicas: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Training and scoring rows for one tree per fold (times ``replicas``).
+
+    Model ``fold * replicas + r`` trains on every row outside ``fold`` and
+    scores the rows of ``fold``.  The model table has one row per model
+    (bounded by folds x replicas) and is broadcast."""
+    spark = folds.sparkSession
+    x = F.array(*[F.col(c).cast("double") for c in PN.FEATURES]).alias("x")
+    base = folds.select("rid", "fold", F.col(LABEL).alias("y"), x)
+    n_folds = base.agg(F.max("fold")).first()[0] + 1
+    models = spark.range(n_folds * replicas).select(
+        F.col("id").alias("model"), (F.col("id") / replicas).cast("int").alias("m_fold"),
+        (F.col("id") % replicas).cast("int").alias("replica"))
+    train = (base.crossJoin(F.broadcast(models)).where(F.col("fold") != F.col("m_fold")))
+    score = base.join(F.broadcast(models), base["fold"] == models["m_fold"], "inner")
+    return train, score
+
+
 def tree_depth_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Thirty-fold validation of the tree at depths 5, 10, 15 and 20."""
-    return _cv(spark, base_dir, "tree", TREE_DEPTHS)
+    """Thirty-fold validation of the regression tree at depths 5, 10, 15 and
+    20 (two rows per leaf, six to split).  All thirty fold trees grow together
+    in one level-wise pass sequence, and the depth-5, 10 and 15 trees are the
+    first levels of the depth-20 trees."""
+    data, _ = model_panel(spark, base_dir)
+    train, score = _fold_models(data.where(F.col("split") == "train"))
+    preds = TB.grow(train.select("model", "rid", F.lit(1.0).alias("w"), "y", "x"),
+                    score.select("model", "rid", "x"), max(TREE_DEPTHS), TREE_DEPTHS,
+                    min_leaf=2, min_split=6)
+    scored = preds.join(score.select("model", "rid", "y", F.col("m_fold").alias("fold")),
+                        ["model", "rid"])
+    per_fold = regression_metrics(scored, "y", "prediction", by=["depth", "fold"])
+    return _mean_over_folds(per_fold.withColumnRenamed("depth", "value"), "tree", "max_depth")
+
+
+def _mean_over_folds(per_fold: DataFrame, model: str, param: str) -> DataFrame:
+    return (per_fold.groupBy("value")
+            .agg(F.count("*").alias("folds"), F.avg("mae").alias("mae"),
+                 F.avg("rmse").alias("rmse"), F.avg("r2").alias("r2"))
+            .select(F.lit(model).alias("model"), F.lit(param).alias("param"),
+                    F.col("value").cast("double").alias("value"), "folds", "mae", "rmse", "r2"))
+
+
+def poisson_one(u) -> "F.Column":
+    """A Poisson(1) draw from a uniform ``u`` in [0, 1), by its CDF."""
+    from math import exp, factorial
+
+    cdf, total = [], 0.0
+    for k in range(12):
+        total += exp(-1.0) / factorial(k)
+        cdf.append(total)
+    draw = F.lit(len(cdf))
+    for k in reversed(range(len(cdf))):
+        draw = F.when(u < cdf[k], F.lit(k)).otherwise(draw)
+    return draw.cast("double")
 
 
 def forest_size_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Thirty-fold validation of forests of 25, 50, 75 and 100 trees; per
-    fold one 100-tree forest is fitted and each size uses its first trees."""
-    return _cv(spark, base_dir, "forest", FOREST_SIZES)
+    """Thirty-fold validation of forests of 25, 50, 75 and 100 trees (two
+    rows per leaf, three to split, every feature tried, no depth limit in
+    practice).  Each fold's 100 bagged trees grow together with every other
+    fold's; bootstrap counts are Poisson(1) draws from a seeded hash of
+    (fold, tree, row); a forest of k trees averages the first k."""
+    n_trees = max(FOREST_SIZES)
+    data, _ = model_panel(spark, base_dir)
+    train, score = _fold_models(data.where(F.col("split") == "train"), replicas=n_trees)
+    u = (F.pmod(F.xxhash64(F.lit(1), "m_fold", "replica", "rid"), F.lit(1 << 40))
+         / float(1 << 40))
+    train = train.withColumn("w", poisson_one(u))
+    depth = 60
+    preds = TB.grow(train.select("model", "rid", "w", "y", "x"),
+                    score.select("model", "rid", "x"), depth, [depth], min_leaf=2, min_split=3)
+    scored = preds.join(score.select("model", "rid", "y", F.col("m_fold").alias("fold"),
+                                     "replica"), ["model", "rid"])
+    sums = scored.groupBy("fold", "rid", "y").agg(*[
+        F.avg(F.when(F.col("replica") < k, F.col("prediction"))).alias(f"p{k}")
+        for k in FOREST_SIZES])
+    per_size = sums.select("fold", "y", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("value"), F.col(f"p{k}").alias("prediction"))
+        for k in FOREST_SIZES])).alias("s")).select("fold", "y", "s.value", "s.prediction")
+    per_fold = regression_metrics(per_size, "y", "prediction", by=["value", "fold"])
+    return _mean_over_folds(per_fold, "forest", "n_trees")
 
 
 def adaboost_rate_cv(spark: SparkSession, base_dir: str) -> DataFrame:
