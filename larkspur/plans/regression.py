@@ -160,21 +160,32 @@ def poisson_one(u) -> "F.Column":
     return draw.cast("double")
 
 
-def forest_size_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+def forest_size_cv(spark: SparkSession, base_dir: str, max_rows_per_pass: int = 1_500_000) -> DataFrame:
     """Thirty-fold validation of forests of 25, 50, 75 and 100 trees (two
     rows per leaf, three to split, every feature tried, no depth limit in
-    practice).  Each fold's 100 bagged trees grow together with every other
-    fold's; bootstrap counts are Poisson(1) draws from a seeded hash of
-    (fold, tree, row); a forest of k trees averages the first k."""
+    practice).  Bagged trees of several folds grow together; bootstrap
+    counts are Poisson(1) draws from a seeded hash of (fold, tree, row); a
+    forest of k trees averages the first k.  Folds are taken in groups so
+    that one pass sequence holds at most ``max_rows_per_pass`` bagged rows."""
     n_trees = max(FOREST_SIZES)
     data, _ = model_panel(spark, base_dir)
-    train, score = _fold_models(data.where(F.col("split") == "train"), replicas=n_trees)
+    folds = data.where(F.col("split") == "train")
+    train, score = _fold_models(folds, replicas=n_trees)
     u = (F.pmod(F.xxhash64(F.lit(1), "m_fold", "replica", "rid"), F.lit(1 << 40))
          / float(1 << 40))
     train = train.withColumn("w", poisson_one(u))
+    n_rows = folds.count()
+    n_folds = PN.FOLDS
+    per_fold = max(1, n_rows * n_trees)
+    group = max(1, min(n_folds, max_rows_per_pass // per_fold))
     depth = 60
-    preds = TB.grow(train.select("model", "rid", "w", "y", "x"),
-                    score.select("model", "rid", "x"), depth, [depth], min_leaf=2, min_split=3)
+    preds = None
+    for start in range(0, n_folds, group):
+        chosen = (F.col("m_fold") >= start) & (F.col("m_fold") < start + group)
+        part = TB.grow(train.where(chosen).select("model", "rid", "w", "y", "x"),
+                       score.where(chosen).select("model", "rid", "x"), depth, [depth],
+                       min_leaf=2, min_split=3)
+        preds = part if preds is None else preds.unionByName(part)
     scored = preds.join(score.select("model", "rid", "y", F.col("m_fold").alias("fold"),
                                      "replica"), ["model", "rid"])
     sums = scored.groupBy("fold", "rid", "y").agg(*[
@@ -183,8 +194,8 @@ def forest_size_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     per_size = sums.select("fold", "y", F.explode(F.array(*[
         F.struct(F.lit(k).alias("value"), F.col(f"p{k}").alias("prediction"))
         for k in FOREST_SIZES])).alias("s")).select("fold", "y", "s.value", "s.prediction")
-    per_fold = regression_metrics(per_size, "y", "prediction", by=["value", "fold"])
-    return _mean_over_folds(per_fold, "forest", "n_trees")
+    per_fold_metrics = regression_metrics(per_size, "y", "prediction", by=["value", "fold"])
+    return _mean_over_folds(per_fold_metrics, "forest", "n_trees")
 
 
 def adaboost_rate_cv(spark: SparkSession, base_dir: str) -> DataFrame:
