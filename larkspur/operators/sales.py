@@ -201,7 +201,7 @@ def join_losses(t: RetailTables) -> DataFrame:
                              F.coalesce("_named", F.lit(False)).alias("has_translation")))
     lines = t.order_lines.select("order_id", "product_id", "price")
     flagged = skew_safe_join(lines.join(order_flags, "order_id", "left"), product_flags,
-                             "product_id", how="left")
+                             "product_id", how="left", dim_bytes=product_categories_bytes(t))
     reason = (F.when(F.col("has_buyer").isNull(), "no_order")
               .when(~F.col("has_buyer"), "no_buyer")
               .when(F.col("has_category").isNull(), "no_product")
