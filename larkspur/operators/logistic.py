@@ -212,11 +212,14 @@ def _block_engine(data: DataFrame, width: int, runs: list[Run], tol: float, max_
     lams = np.array([r.lam for r in runs])
     active = np.ones(n_runs, dtype=bool)
     due = np.zeros(n_runs, dtype=np.int64)  # iteration whose accuracy is still due
+    # With few partitions the driver adds the partial sums itself; with many,
+    # a two-level tree reduce keeps that work off the driver.
+    depth = 2 if blocks.getNumPartitions() > 32 else 1
     try:
         while active.any() or due.any():
             Wk, grad_k, acc_k = W.copy(), active.copy(), due > 0
             total = blocks.map(lambda b: _block_pass(b, Wk, grad_k, acc_k)).treeReduce(
-                lambda a, b: a + b, depth=2)
+                lambda a, b: a + b, depth=depth)
             G = total[: width * n_runs].reshape(width, n_runs)
             counts = total[width * n_runs: (width + len(splits)) * n_runs].reshape(len(splits), n_runs)
             sizes = total[(width + len(splits)) * n_runs:]

@@ -25,9 +25,8 @@ yields the scores for every smoothing value and both denominators at once.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +78,6 @@ class WordCountBayesModel:
     alpha: float = DEFAULT_ALPHA
     denominator: str = "documents"
     vocab_size: int = DEFAULT_VOCAB_SIZE
-    _persisted: list = field(default_factory=list, repr=False)
 
     def log_priors(self) -> tuple[float, float]:
         total = self.n_docs[0] + self.n_docs[1]
@@ -147,10 +145,6 @@ class WordCountBayesModel:
             scored = scored.drop("alpha", "denominator")
         return scored
 
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-
 
 def predict_from_scores(score_0: Column, score_1: Column) -> Column:
     """Class 0 when its log score is strictly larger, else class 1."""
@@ -168,9 +162,12 @@ class WordCountBayes:
     def fit(self, train: DataFrame, label: str = "label", tokens: str = "tokens") -> WordCountBayesModel:
         """Count tokens and documents of the training rows.
 
-        The vocabulary counts are persisted (they are scored against more than
-        once); only the five class constants reach the driver."""
-        counts = wide_counts(term_counts(train, label, tokens)).persist(StorageLevel.MEMORY_AND_DISK)
+        The vocabulary counts are written once with a reliable checkpoint
+        (they are scored against more than once); only the five class
+        constants reach the driver."""
+        from larkspur.session import materialize
+
+        counts = materialize(wide_counts(term_counts(train, label, tokens)))
         docs = train.groupBy(F.col(label).alias("label")).count().collect()
         n_docs = {int(r["label"]): int(r["count"]) for r in docs}
         for c in (0, 1):
@@ -180,5 +177,4 @@ class WordCountBayes:
         return WordCountBayesModel(
             counts=counts, n_docs=(n_docs[0], n_docs[1]),
             n_tokens=(int(totals[0] or 0), int(totals[1] or 0)), vocabulary=int(totals[2]),
-            alpha=self.alpha, denominator=self.denominator, vocab_size=self.vocab_size,
-            _persisted=[counts])
+            alpha=self.alpha, denominator=self.denominator, vocab_size=self.vocab_size)

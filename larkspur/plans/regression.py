@@ -9,7 +9,6 @@ and the models' work runs as Spark ML jobs over it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from larkspur.operators import tree_batch as TB
 from larkspur.operators import trees as TR
 from larkspur.operators.metrics import regression_metrics
 from larkspur.operators.splits import ceil_share, contiguous_folds
-from larkspur.session import fresh_path
+from larkspur.session import fresh_path, materialize
 from larkspur.sources.retail import read_retail
 
 TREE_DEPTHS = [5, 10, 15, 20]
@@ -32,8 +31,8 @@ OUTPUT_KEYS = S.PANEL_KEYS + ["state_code", "category_code"]
 
 
 def model_panel(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
-    """The encoded panel with ``split``, ``fold`` (training rows only) and a
-    ``features`` vector, persisted; also the tree bin count it needs."""
+    """The encoded panel with ``split``, ``fold`` (training rows only), a row
+    id ``rid`` and a ``features`` vector; also the tree bin count it needs."""
     panel = S.monthly_sales(read_retail(spark, base_dir))
     split = PN.holdout(PN.encode_panel(panel))
     n = F.col("_n")
@@ -41,7 +40,9 @@ def model_panel(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
                   contiguous_folds(F.col("_pos"), n - ceil_share(n, 2), PN.FOLDS))
     out = (TR.assemble(split.withColumn("fold", fold), PN.FEATURES)
            .withColumnRenamed("_pos", "rid").drop("_n"))
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    # A reliable checkpoint rather than a cache: the panel is read by many
+    # fits, survives executor loss, and holds no memory after the job.
+    out = materialize(out)
     return out, TR.bins_for(out, PN.FEATURES)
 
 
@@ -221,17 +222,13 @@ def tuning_grid_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refit(spark: SparkSession, base_dir: str, params: dict | None = None):
-    """Fit the three final models on every training month, concurrently
-    (each fit is its own sequence of Spark jobs)."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    """Fit the three final models on every training month.  The fits run one
+    after another: a 100-tree forest of full-depth trees next to other fits
+    can exhaust a small driver heap in local mode."""
     params = {**FINAL, **(params or {})}
     data, bins = model_panel(spark, base_dir)
     train = data.where(F.col("split") == "train")
-    with ThreadPoolExecutor(max_workers=len(params)) as pool:
-        futures = {kind: pool.submit(estimator(kind, value, bins).fit, train)
-                   for kind, value in params.items()}
-        models = {kind: f.result() for kind, f in futures.items()}
+    models = {kind: estimator(kind, value, bins).fit(train) for kind, value in params.items()}
     return models, data
 
 

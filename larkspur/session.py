@@ -51,3 +51,16 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder, for one table or model."""
     return f"{work_dir(spark)}/larkspur/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the work folder as a reliable checkpoint and
+    return it cut from its lineage.  The plan runs once: it is cached while
+    the checkpoint is written, then the cache is released, so nothing stays
+    in memory after the job."""
+    work_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()

@@ -86,19 +86,24 @@ def _run(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------ sales -------
 
+def panel_orders(t: RetailTables) -> DataFrame:
+    """Order versions with a buyer state: ``order_id, year, month, state``."""
+    return (S.order_buyers(t).where(F.col(S.STATE).isNotNull())
+            .select("order_id", "year", "month", S.STATE))
+
+
 def start_monthly_sales(lines: DataFrame, t: RetailTables, table_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        orders: DataFrame | None = None) -> StreamingQuery:
     """Keep the monthly panel current as order lines arrive.
 
     Each line is joined to the (static) product categories and to the order
-    and buyer rows of its order, then summed per panel key in the checkpointed
-    state; the sums are exact decimals.  The static order/buyer side is
-    persisted once, so micro-batches do not recompute that join; tables too
-    large to keep should instead be stored bucketed by ``order_id``, so each
-    micro-batch shuffles only its own lines."""
-    orders = (S.order_buyers(t).where(F.col(S.STATE).isNotNull())
-              .select("order_id", "year", "month", S.STATE)
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    and buyer rows of its order (``orders``, by default :func:`panel_orders`),
+    then summed per panel key in the checkpointed state; the sums are exact
+    decimals.  Callers may pass ``orders`` persisted so micro-batches do not
+    recompute that join; tables too large to keep should instead be stored
+    bucketed by ``order_id``, so each micro-batch shuffles only its own lines."""
+    orders = panel_orders(t) if orders is None else orders
     enriched = (lines.select("order_id", "product_id", "price")
                 .join(S.product_categories(t), "product_id", "inner")
                 .join(orders, "order_id", "inner"))
@@ -113,7 +118,12 @@ def monthly_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_retail(spark, base)
     lines = read_stream(spark, f"{base}/order_lines.parquet", ORDER_LINES_SCHEMA, 1)
     table = fresh_path(spark, "monthly_sales_stream")
-    _run(start_monthly_sales(lines, t, table, fresh_path(spark, "checkpoint")))
+    orders = panel_orders(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _run(start_monthly_sales(lines, t, table, fresh_path(spark, "checkpoint"),
+                                 orders=orders))
+    finally:
+        orders.unpersist()
     current = read_current(spark, table, S.PANEL_KEYS, ["monthly_sales"])
     return current.withColumn("monthly_sales", F.col("monthly_sales").cast("double"))
 
