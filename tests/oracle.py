@@ -34,6 +34,20 @@ def _norm(value, digits: int):
     return value
 
 
+def _close(a, b, digits: int) -> bool:
+    """Rows equal up to float summation order: each float within 1e-9
+    relative or one unit of the last compared digit."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > max(1e-9 * max(abs(x), abs(y)), 1.01 * 10.0 ** -digits):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
@@ -48,6 +62,6 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got, digits), rows_of(expected, digits)
     assert len(g) == len(e), (len(g), len(e))
-    mismatches = [(a, b) for a, b in zip(g, e) if a != b]
+    mismatches = [(a, b) for a, b in zip(g, e) if a != b and not _close(a, b, digits)]
     assert not mismatches, mismatches[:5]
     return len(g)
