@@ -18,11 +18,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "larkspur",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` defaults to Spark's own setting; a small number
+    suits tests on one machine.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.enabled", "false"))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -31,21 +37,21 @@ def build_session(master: str = "local[*]", app: str = "larkspur",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  When that setting is
-    absent and the session runs in local mode, a fresh temporary folder is
-    created and registered; on a cluster the setting is required, because a
+    It is the session's checkpoint folder: the one given to
+    ``setCheckpointDir`` or named by ``spark.checkpoint.dir``.  When neither is
+    set and the session runs in local mode, a fresh temporary folder becomes
+    the checkpoint folder; on a cluster one must be set, because a
     machine-local folder is not visible to every executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="larkspur-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            base = tempfile.mkdtemp(prefix="larkspur-")
+        context.setCheckpointDir(base)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
