@@ -106,6 +106,12 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
                  mix64(np.add.reduceat(terms, at)), np.searchsorted(starts, bounds))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending; sorts, which beats NumPy's hashing here."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def gather_spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions covered by the spans, one after another, and where each
     span begins among them."""

@@ -152,7 +152,7 @@ def _special_bounds(data: np.ndarray, bounds: np.ndarray, specials: list[str]) -
 
 def split_block(doc_ids: pa.Array, texts: pa.Array, specials: list[str]) -> Block:
     """Split a block of documents into distinct words and positions."""
-    hashes, counts, found, seen = [], [], {}, np.zeros(0, dtype=np.uint64)
+    hashes, counts, seen = [], [], np.zeros(0, dtype=np.uint64)
     new_hashes, new_words = [], []
     for _, data, bounds in text_chunks(texts):
         cuts = _special_bounds(data, bounds, specials)
@@ -168,14 +168,15 @@ def split_block(doc_ids: pa.Array, texts: pa.Array, specials: list[str]) -> Bloc
             lengths = np.diff(starts, append=len(points))
             within = np.arange(len(points)) - np.repeat(starts, lengths)
             own = mix64(np.add.reduceat(_codes()[points] * powers(int(lengths.max()))[within], starts))
-            distinct, first = np.unique(own, return_index=True)
-            fresh = ~np.isin(distinct, seen, assume_unique=True) if len(seen) else np.ones(len(distinct), bool)
-            first = first[fresh]
+            found, first = np.unique(own, return_index=True)
+            if len(seen):
+                fresh = seen[np.minimum(np.searchsorted(seen, found), len(seen) - 1)] != found
+                found, first = found[fresh], first[fresh]
             spans, offsets = gather_spans(starts[first], lengths[first])
             joined = points[spans].astype("<u4").tobytes().decode("utf-32-le")
             new_words.extend(joined[a:a + k] for a, k in zip(offsets.tolist(), lengths[first].tolist()))
-            new_hashes.append(distinct[fresh])
-            seen = np.union1d(seen, distinct[fresh])
+            new_hashes.append(found)
+            seen = np.sort(np.concatenate([seen, found]))
             hashes.append(own)
         counts.append(np.diff(np.searchsorted(starts, at)))
     if not hashes:

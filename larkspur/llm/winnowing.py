@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from larkspur.llm.arrays import gather_spans, text_chunks
+from larkspur.llm.arrays import distinct, gather_spans, text_chunks
 from larkspur.llm.tables import read_table
 
 GRAM, WINDOW = 16, 50
@@ -73,7 +73,7 @@ def winnow(points: np.ndarray, bounds: np.ndarray) -> Fingerprints:
     if len(short):
         spans, offsets = gather_spans(bounds[short], sizes[short])
         chosen = np.concatenate([chosen, np.minimum.reduceat(keys[spans], offsets)])
-    positions = np.unique(np.uint64(0xFFFFFFFF) - (chosen & np.uint64(0xFFFFFFFF))).astype(np.int64)
+    positions = distinct(np.uint64(0xFFFFFFFF) - (chosen & np.uint64(0xFFFFFFFF))).astype(np.int64)
     return Fingerprints((keys[positions] >> np.uint64(32)).astype(np.uint32), positions,
                         np.searchsorted(positions, bounds))
 
@@ -187,8 +187,8 @@ def _compare(ids: pa.Array, texts: pa.Array, guests: np.ndarray) -> Iterator[pa.
         spans, _ = gather_spans(starts, np.stack([kept, taken], axis=1).reshape(-1))
         edited, cuts = points[spans], np.concatenate([[0], np.cumsum(kept + taken)])
         own, other = winnow(points, at), winnow(edited, cuts)
-        mine = [np.unique(own.hashes[a:b]) for a, b in zip(own.bounds[:-1], own.bounds[1:])]
-        theirs = [np.unique(other.hashes[a:b]) for a, b in zip(other.bounds[:-1], other.bounds[1:])]
+        mine = [distinct(own.hashes[a:b]) for a, b in zip(own.bounds[:-1], own.bounds[1:])]
+        theirs = [distinct(other.hashes[a:b]) for a, b in zip(other.bounds[:-1], other.bounds[1:])]
         show = lambda prints, i: prints.hashes[prints.bounds[i]:prints.bounds[i + 1]].astype(">u4").tobytes().hex()
         out = [i for i in range(count) if not guests[first + i]]
         yield pa.RecordBatch.from_arrays([
