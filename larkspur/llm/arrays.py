@@ -87,7 +87,16 @@ class Words:
 
 
 def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Find and hash the words of a run of texts."""
+    """Find and hash the words of a run of texts, about CHUNK_BYTES at a time
+    so that working memory stays small."""
+    if len(data) > 2 * CHUNK_BYTES and len(bounds) > 2:
+        cut = min(max(1, int(np.searchsorted(bounds, len(data) // 2))), len(bounds) - 2)
+        left = words_of(data[:bounds[cut]], bounds[:cut + 1])
+        right = words_of(data[bounds[cut]:], bounds[cut:] - bounds[cut])
+        return Words(np.concatenate([left.starts, right.starts + bounds[cut]]),
+                     np.concatenate([left.lengths, right.lengths]),
+                     np.concatenate([left.hashes, right.hashes]),
+                     np.concatenate([left.bounds, right.bounds[1:] + left.bounds[-1]]))
     inside = ~IS_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

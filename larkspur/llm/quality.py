@@ -123,9 +123,11 @@ def fit_quality(examples: list[tuple[str, int]], share: float | None = None, pas
         model.factors[:] = 0
         model.bias = 0.0 if not len(labels) else (4.0 if labels[0] else -4.0)
         return model
-    # The sample is bounded, so it is one run of texts.
-    _, data, bounds = next(text_chunks(pa.array([t for t, _ in examples], pa.large_string()), 1 << 62))
-    full = features_of(data, bounds)
+    column = pa.array([text for text, _ in examples], pa.large_string())
+    parts = [features_of(data, bounds) for _, data, bounds in text_chunks(column)]
+    sizes = np.concatenate([np.diff(part.bounds) for part in parts])
+    full = Features(np.concatenate([part.rows for part in parts]), np.concatenate([part.values for part in parts]),
+                    np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([part.dense for part in parts]))
     model.mean, model.spread = full.dense.mean(axis=0), full.dense.std(axis=0) + 1e-3
     seen_linear, seen_factors = np.full(size, 1e-3, np.float32), np.full((size, RANK), 1e-3, np.float32)
     for _ in range(passes):

@@ -250,12 +250,12 @@ def _steps(occurrence: np.ndarray, first: np.ndarray, size: np.ndarray
     return np.where(there, at, 0), there[:, :, None].astype(np.float32)
 
 
-def _log_odds(rows: np.ndarray, texts: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Smoothed log-odds of class 1 for every embedding row, by documents."""
-    pairs = np.unique(texts * size + rows)
-    in_one = labels[pairs // size] == 1
-    ones = np.bincount(pairs[in_one] % size, minlength=size)
-    zeros = np.bincount(pairs[~in_one] % size, minlength=size)
+def _log_odds(rows: np.ndarray, in_ones: np.ndarray, in_zeros: np.ndarray, labels: np.ndarray,
+              size: int) -> np.ndarray:
+    """Smoothed log-odds of class 1 for every embedding row, from the number
+    of documents of each class that hold each item."""
+    ones = np.bincount(rows, in_ones, size)
+    zeros = np.bincount(rows, in_zeros, size)
     share = np.log((ones + 0.5) / (labels.sum() + 1)) - np.log((zeros + 0.5) / ((1 - labels).sum() + 1))
     return share * np.minimum(1, (ones + zeros) / 8)
 
@@ -278,13 +278,13 @@ def fit_toxicity(examples: list[tuple[str, int]], share: float | None = None, pa
     first, size, text = windows_of(words.counts)
     # The first coordinate of each embedding starts from how the row leans.
     owner = np.repeat(np.arange(len(labels)), words.counts)
-    model.weights["word"][:, 0] = _log_odds(table.word_rows[table.occurrence], owner, labels, WORD_ROWS)
-    distinct = np.unique(owner * len(table.word_rows) + table.occurrence)
-    spans, _ = gather_spans(table.char_starts[distinct % len(table.word_rows)],
-                            table.char_counts[distinct % len(table.word_rows)])
-    grams_of = np.repeat(distinct // len(table.word_rows),
-                         table.char_counts[distinct % len(table.word_rows)])
-    model.weights["char"][:, 0] = _log_odds(table.char_rows[spans], grams_of, labels, CHAR_ROWS)
+    held = np.unique(owner * len(table.word_rows) + table.occurrence)
+    held, toxic = held % len(table.word_rows), labels[held // len(table.word_rows)] == 1
+    ones = np.bincount(held[toxic], minlength=len(table.word_rows))
+    zeros = np.bincount(held[~toxic], minlength=len(table.word_rows))
+    model.weights["word"][:, 0] = _log_odds(table.word_rows, ones, zeros, labels, WORD_ROWS)
+    model.weights["char"][:, 0] = _log_odds(
+        table.char_rows, ones.repeat(table.char_counts), zeros.repeat(table.char_counts), labels, CHAR_ROWS)
     rng = np.random.default_rng(seed)
     first_window = np.searchsorted(text, np.arange(len(labels)))
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))

@@ -65,7 +65,7 @@ def winnow(points: np.ndarray, bounds: np.ndarray) -> Fingerprints:
     while span < WINDOW:
         step = min(span, WINDOW - span)
         shifted = np.full(n, 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
-        shifted[:n - step] = lows[step:]
+        shifted[:max(n - step, 0)] = lows[step:]
         lows, span = np.minimum(lows, shifted), span + step
     whole = at + WINDOW - 1 <= last_gram
     chosen = lows[whole]
