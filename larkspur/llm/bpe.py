@@ -152,8 +152,9 @@ def _special_bounds(data: np.ndarray, bounds: np.ndarray, specials: list[str]) -
 
 def split_block(doc_ids: pa.Array, texts: pa.Array, specials: list[str]) -> Block:
     """Split a block of documents into distinct words and positions."""
-    hashes, counts, seen = [], [], np.zeros(0, dtype=np.uint64)
-    new_hashes, new_words = [], []
+    slots, counts, new_words = [], [], []
+    # Hashes seen so far, ascending, and the order in which their words came.
+    seen, numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
     for _, data, bounds in text_chunks(texts):
         cuts = _special_bounds(data, bounds, specials)
         points, at = code_points(data, np.concatenate([bounds, cuts]))
@@ -175,20 +176,20 @@ def split_block(doc_ids: pa.Array, texts: pa.Array, specials: list[str]) -> Bloc
             spans, offsets = gather_spans(starts[first], lengths[first])
             joined = points[spans].astype("<u4").tobytes().decode("utf-32-le")
             new_words.extend(joined[a:a + k] for a, k in zip(offsets.tolist(), lengths[first].tolist()))
-            new_hashes.append(found)
-            seen = np.sort(np.concatenate([seen, found]))
-            hashes.append(own)
+            numbers = np.append(numbers, np.arange(len(seen), len(seen) + len(found), dtype=np.uint32))
+            seen = np.append(seen, found)
+            order = np.argsort(seen, kind="stable")
+            seen, numbers = seen[order], numbers[order]
+            slots.append(numbers[np.searchsorted(seen, own)])
         counts.append(np.diff(np.searchsorted(starts, at)))
-    if not hashes:
+    if not slots:
         return Block(doc_ids, pa.array([], pa.string()), np.zeros(0, np.uint32),
                      np.zeros(len(doc_ids), np.int64))
-    order = np.argsort(np.concatenate(new_hashes))  # seen is sorted the same way
-    places = np.searchsorted(seen, np.concatenate(hashes))
-    often = np.argsort(-np.bincount(places, minlength=len(seen)), kind="stable")
+    often = np.argsort(-sum(np.bincount(part, minlength=len(seen)) for part in slots), kind="stable")
     rank = np.empty(len(seen), dtype=np.uint32)
     rank[often] = np.arange(len(seen))
-    words = pa.array(new_words, pa.string()).take(pa.array(order[often]))
-    return Block(doc_ids, words, rank[places], np.concatenate(counts))
+    return Block(doc_ids, pa.array(new_words, pa.string()).take(pa.array(often)),
+                 np.concatenate([rank[part] for part in slots]), np.concatenate(counts))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,13 +293,19 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 raise RuntimeError("the documents changed between two readings; write them to a table first")
             begin, size = np.empty(row["words"], np.int64), np.empty(row["words"], np.int64)
             begin[slots], size[slots] = np.cumsum(lengths) - lengths, lengths
-            used = _unpack(row["slots"])
-            spans, offsets = gather_spans(begin[used], size[used])
-            ends = np.concatenate([[0], np.cumsum(row["counts"])])
-            cuts = np.append(offsets, len(spans))[ends].astype(np.int32)
-            out.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
-                                 "n_tokens": pa.array(np.diff(cuts), pa.int64()),
-                                 "ids": pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids[spans]))}))
+            used, ids_of = _unpack(row["slots"]), pa.array(row["doc_ids"], pa.int64())
+            ends = np.concatenate([[0], np.cumsum(row["counts"])]).astype(np.int64)
+            first = 0
+            while first < len(ids_of):  # about a million words at a time
+                last = int(np.searchsorted(ends, ends[first] + (1 << 20), side="right")) - 1
+                last = min(max(last, first + 1), len(ids_of))
+                part = used[ends[first]:ends[last]]
+                spans, offsets = gather_spans(begin[part], size[part])
+                cuts = np.append(offsets, len(spans))[ends[first:last + 1] - ends[first]].astype(np.int32)
+                out.append(pa.table({"doc_id": ids_of.slice(first, last - first),
+                                     "n_tokens": pa.array(np.diff(cuts), pa.int64()),
+                                     "ids": pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids[spans]))}))
+                first = last
         return pa.concat_tables(out) if out else pa.table(
             {"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()),
              "ids": pa.array([], pa.list_(pa.int32()))})
