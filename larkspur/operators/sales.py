@@ -179,7 +179,7 @@ def with_shares(top: DataFrame, measure: str, name: str = "share_pct") -> DataFr
     rounded half away from zero to two decimals, in exact integer arithmetic.
     Meant for a small, already limited table."""
     total = F.sum(measure).over(Window.partitionBy())
-    hundredths = F.floor((F.col(measure) * 20000 + total) / (total * 2))
+    hundredths = F.floor(F.try_divide(F.col(measure) * 20000 + total, total * 2))
     return top.withColumn(name, (hundredths / 100).cast("double"))
 
 

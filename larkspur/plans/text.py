@@ -8,6 +8,8 @@ state exact results in plain SQL; the test-suite runs them in DuckDB.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -264,9 +266,12 @@ def clean_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokens_without_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tokens with Spark's English stop-word list removed, other repeats kept."""
-    remover = StopWordsRemover(inputCol="tokens", outputCol="kept",
-                               stopWords=StopWordsRemover.loadDefaultStopWords("english"))
+    """Tokens with Spark's English stop-word list removed, other repeats kept.
+
+    Cleaning turns ``don't`` into ``dont``, so the list is cleaned alike."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    cleaned = [re.sub(r"[^a-z0-9]", "", word) for word in listed]
+    remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=cleaned)
     return (remover.transform(tokenized(spark, base_dir))
             .select("line_no", "label", F.col("kept").alias("tokens")))
 

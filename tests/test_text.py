@@ -101,3 +101,20 @@ def test_missing_tab_is_rejected(spark, tmp_path):
     lines = spark.createDataFrame([(1, "ham\thello"), (2, "no tab here")], "line_no long, line string")
     with pytest.raises(Exception, match="without a tab"):
         parse_labelled(lines).collect()
+
+
+def test_stop_words_go_with_and_without_their_apostrophes(spark, tmp_path):
+    from larkspur.plans import text
+
+    # Made up for the test.
+    lines = [(1, "ham\tDon't stop, I'm here the the whale whale"), (2, "spam\tcan't"), (3, "ham\t")]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(str(tmp_path / "sms_lines.parquet"))
+    got = {r["line_no"]: r["tokens"] for r in text.tokens_without_stop_words(spark, str(tmp_path)).collect()}
+    assert got == {1: ["stop", "whale", "whale"], 2: [], 3: []}
+
+
+def test_work_folder_needs_no_setting_and_respects_a_given_one(spark):
+    from larkspur.session import fresh_path, work_dir
+
+    assert work_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert fresh_path(spark, "x").startswith(work_dir(spark)) and fresh_path(spark, "x") != fresh_path(spark, "x")
