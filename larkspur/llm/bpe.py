@@ -127,6 +127,14 @@ class Vocabulary:
         whole = [text[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
         return [t.decode("utf-8", "replace").encode() for t in whole]
 
+    def round_trip(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[list[str], list[str], list[bytes]]:
+        """SHA-256 of each list of ids (unsigned 32-bit, little-endian) and of
+        its decoded text, and the text."""
+        texts = self.decode(ids, bounds)
+        packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        return ([hashlib.sha256(p).hexdigest() for p in packed],
+                [hashlib.sha256(t).hexdigest() for t in texts], texts)
+
 
 @dataclass
 class Block:
@@ -219,8 +227,9 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """doc_id, n_tokens and ids array<int> for every row.
+def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool = False) -> DataFrame:
+    """doc_id, n_tokens and ids array<int> for every row; with ``digests``, also
+    ids_sha256 and decoded_sha256, of the ids and of the text decoded from them.
 
     The ids are those of the tokenizers library without added special tokens;
     special tokens written in a text are recognised.  Null and empty texts
@@ -296,20 +305,24 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             used, ids_of = _unpack(row["slots"]), pa.array(row["doc_ids"], pa.int64())
             ends = np.concatenate([[0], np.cumsum(row["counts"])]).astype(np.int64)
             first = 0
-            while first < len(ids_of):  # about a million words at a time
-                last = int(np.searchsorted(ends, ends[first] + (1 << 20), side="right")) - 1
+            while first < len(ids_of):  # some 260,000 words at a time
+                last = int(np.searchsorted(ends, ends[first] + (1 << 18), side="right")) - 1
                 last = min(max(last, first + 1), len(ids_of))
                 part = used[ends[first]:ends[last]]
                 spans, offsets = gather_spans(begin[part], size[part])
                 cuts = np.append(offsets, len(spans))[ends[first:last + 1] - ends[first]].astype(np.int32)
-                out.append(pa.table({"doc_id": ids_of.slice(first, last - first),
-                                     "n_tokens": pa.array(np.diff(cuts), pa.int64()),
-                                     "ids": pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids[spans]))}))
+                tokens = ids[spans]
+                columns = [ids_of.slice(first, last - first), pa.array(np.diff(cuts), pa.int64()),
+                           pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens))]
+                if digests:
+                    columns += [pa.array(c, pa.string()) for c in shared.value.round_trip(tokens, cuts)[:2]]
+                out.append(pa.table(columns, names))
                 first = last
         return pa.concat_tables(out) if out else pa.table(
-            {"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()),
-             "ids": pa.array([], pa.list_(pa.int32()))})
+            [pa.array([], kind) for kind in [pa.int64(), pa.int64(), pa.list_(pa.int32()), *[pa.string()] * 2]
+             ][:len(names)], names)
 
+    names = ["doc_id", "n_tokens", "ids", *["ids_sha256", "decoded_sha256"] * digests]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = (rows.mapInArrow(words, "word string, place long")
              .repartition(parts, "word").sortWithinPartitions("word")
@@ -317,7 +330,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     kept = rows.mapInArrow(positions, "block long, words int, doc_ids array<long>, counts array<int>, "
                                       "slots binary")
     return kept.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
-        assemble, "doc_id long, n_tokens long, ids array<int>")
+        assemble, "doc_id long, n_tokens long, ids array<int>"
+                  + ", ids_sha256 string, decoded_sha256 string" * digests)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -332,13 +346,10 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids, bounds = column.flatten().to_numpy(), bounds - bounds[0]
             for a in range(0, len(column), 256):
                 cuts = bounds[a:a + 257]
-                texts = shared.value.decode(ids[cuts[0]:cuts[-1]], cuts - cuts[0])
-                digests = [hashlib.sha256(ids[x:y].astype("<u4").tobytes()).hexdigest()
-                           for x, y in zip(cuts[:-1], cuts[1:])]
+                of_ids, of_texts, texts = shared.value.round_trip(ids[cuts[0]:cuts[-1]], cuts - cuts[0])
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(a, 256) for c in batch.columns),
-                     pa.array(digests, pa.string()),
-                     pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
+                     pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string()),
                      pa.array(texts, pa.binary()).cast(pa.string())],
                     ["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256", "text"])
 
@@ -355,5 +366,4 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and round-trip digests of every document."""
     vocabulary = Vocabulary.read(tokenizer_path())
-    encoded = encode_documents(read_table(spark, base_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).drop("ids", "text")
+    return encode_documents(read_table(spark, base_dir, "documents"), vocabulary, digests=True).drop("ids")
