@@ -51,7 +51,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text
     decoded from them."""
     vocabulary = bpe.Vocabulary.read(bpe.tokenizer_path())
-    return bpe.decode_tokens(bpe.encode_documents(docs, vocabulary), vocabulary).drop("text")
+    return bpe.encode_documents(docs, vocabulary, digests=True)
 
 
 STAGES = [
