@@ -32,7 +32,7 @@ from larkspur.llm.arrays import gather_spans, mix64, powers, text_chunks
 from larkspur.llm.tables import read_table
 from larkspur.llm.winnowing import code_points
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 10 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Code points with the White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -118,6 +118,11 @@ class Vocabulary:
         return cls(json.dumps(definition), specials, np.frombuffer(b"".join(pieces), dtype=np.uint8),
                    np.concatenate([[0], np.cumsum([len(p) for p in pieces])]))
 
+    @property
+    def width(self) -> str:
+        """The narrowest type that holds every id."""
+        return "<u2" if len(self.piece_bounds) <= 1 << 16 else "<u4"
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """UTF-8 text of each list ids[bounds[i]:bounds[i + 1]]."""
         lengths = np.diff(self.piece_bounds)[ids]
@@ -201,16 +206,10 @@ def split_block(doc_ids: pa.Array, texts: pa.Array, specials: list[str]) -> Bloc
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches of (doc_id, text) into blocks of about BLOCK_BYTES."""
-    held, size = [], 0
+    """Cut batches of (doc_id, text) into blocks of at most BLOCK_BYTES or one text."""
     for batch in batches:
-        held.append(batch)
-        size += batch.column(1).nbytes
-        if size >= BLOCK_BYTES:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+        for first, _, bounds in text_chunks(batch.column(1), BLOCK_BYTES):
+            yield batch.slice(first, len(bounds) - 1)
 
 
 def _block_key(partition: int, nth: int) -> int:
@@ -284,19 +283,20 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool
             blocks, first = np.unique(place >> 24, return_index=True)
             cuts = np.append(first, len(place))
             token_cuts = np.append(offsets, len(spans))[cuts]
-            tokens = flat[spans]
+            tokens = flat[spans].astype(shared.value.width)
             yield pa.RecordBatch.from_arrays([
                 pa.array(blocks),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array((place & 0xFFFFFF).astype(np.int32))),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(lengths[word].astype(np.int32))),
-                pa.ListArray.from_arrays(pa.array(token_cuts, pa.int32()), pa.array(tokens))],
+                pa.array([tokens[a:b].tobytes() for a, b in zip(token_cuts[:-1], token_cuts[1:])], pa.binary())],
                 ["block", "slots", "lengths", "ids"])
 
     def assemble(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
         out = []
         flat = lambda name: np.concatenate([np.zeros(0, np.int32), *(
             c.flatten().to_numpy() for c in encoded.column(name).chunks)]) if len(encoded) else np.zeros(0, np.int32)
-        slots, lengths, ids = flat("slots"), flat("lengths"), flat("ids")
+        slots, lengths = flat("slots"), flat("lengths")
+        ids = np.frombuffer(b"".join(encoded.column("ids").to_pylist()), shared.value.width).astype(np.int32)
         for row in blocks.to_pylist():
             if not np.array_equal(np.sort(slots), np.arange(row["words"])):
                 raise RuntimeError("the documents changed between two readings; write them to a table first")
@@ -326,7 +326,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = (rows.mapInArrow(words, "word string, place long")
              .repartition(parts, "word").sortWithinPartitions("word")
-             .mapInArrow(encode, "block long, slots array<int>, lengths array<int>, ids array<int>"))
+             .mapInArrow(encode, "block long, slots array<int>, lengths array<int>, ids binary"))
     kept = rows.mapInArrow(positions, "block long, words int, doc_ids array<long>, counts array<int>, "
                                       "slots binary")
     return kept.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
