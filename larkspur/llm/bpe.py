@@ -210,6 +210,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, bounds in text_chunks(batch.column(1), BLOCK_BYTES):
             yield batch.slice(first, len(bounds) - 1)
+            pa.default_memory_pool().release_unused()
 
 
 def _block_key(partition: int, nth: int) -> int:
@@ -266,6 +267,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words arrive sorted, so equal ones stand together and are encoded once.
+        # A task has one core; the library's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, last_word, last_ids = Tokenizer.from_str(shared.value.definition), None, None
         for batch in batches:
             column = batch.column(0).dictionary_encode()
