@@ -218,7 +218,7 @@ def _block_key(partition: int, nth: int) -> int:
 
 
 def _pack(slots: np.ndarray) -> bytes:
-    """Slots as three compressed byte planes: frequent words have small ones."""
+    """Numbers below 2^32, most of them small, as four compressed byte planes."""
     return zlib.compress(slots.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
@@ -287,18 +287,20 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool
             cuts = np.append(first, len(place))
             token_cuts = np.append(offsets, len(spans))[cuts]
             tokens = flat[spans].astype(shared.value.width)
+            slots, sizes, ends = place & 0xFFFFFF, lengths[word], list(zip(cuts[:-1], cuts[1:]))
             yield pa.RecordBatch.from_arrays([
                 pa.array(blocks),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array((place & 0xFFFFFF).astype(np.int32))),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(lengths[word].astype(np.int32))),
+                # Slots ascend within a block, so their steps are small numbers.
+                pa.array([_pack(np.diff(slots[a:b], prepend=0)) for a, b in ends], pa.binary()),
+                pa.array([_pack(sizes[a:b]) for a, b in ends], pa.binary()),
                 pa.array([tokens[a:b].tobytes() for a, b in zip(token_cuts[:-1], token_cuts[1:])], pa.binary())],
                 ["block", "slots", "lengths", "ids"])
 
     def assemble(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
         out = []
-        flat = lambda name: np.concatenate([np.zeros(0, np.int32), *(
-            c.flatten().to_numpy() for c in encoded.column(name).chunks)]) if len(encoded) else np.zeros(0, np.int32)
-        slots, lengths = flat("slots"), flat("lengths")
+        none = np.zeros(0, np.int64)
+        slots = np.concatenate([none, *(np.cumsum(_unpack(p.as_py()), dtype=np.int64) for p in encoded["slots"])])
+        lengths = np.concatenate([none, *(_unpack(p.as_py()) for p in encoded["lengths"])])
         ids = np.frombuffer(b"".join(encoded.column("ids").to_pylist()), shared.value.width).astype(np.int32)
         for row in blocks.to_pylist():
             if not np.array_equal(np.sort(slots), np.arange(row["words"])):
@@ -329,7 +331,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = (rows.mapInArrow(words, "word string, place long")
              .repartition(parts, "word").sortWithinPartitions("word")
-             .mapInArrow(encode, "block long, slots array<int>, lengths array<int>, ids binary"))
+             .mapInArrow(encode, "block long, slots binary, lengths binary, ids binary"))
     kept = rows.mapInArrow(positions, "block long, words int, doc_ids array<long>, counts array<int>, "
                                       "slots binary")
     return kept.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
