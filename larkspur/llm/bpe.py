@@ -32,7 +32,7 @@ from larkspur.llm.arrays import gather_spans, mix64, powers, text_chunks
 from larkspur.llm.tables import read_table
 from larkspur.llm.winnowing import code_points
 
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 14 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Code points with the White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
