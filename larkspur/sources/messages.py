@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.sources.keys import content_keys
+
 SMS_LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
@@ -59,11 +61,9 @@ def read_sms_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain ``label<TAB>message`` text file as ``(line_no, line)``.
 
-    Text files carry no key, so ``line_no`` is Spark's increasing row id: it
-    is unique and, as file splits are fixed by the file sizes and the split
-    settings, the same on every read and every task retry."""
-    text = spark.read.text(path).select(F.col("value").alias("line"))
-    return text.select(F.monotonically_increasing_id().alias("line_no"), "line")
+    Text files carry no key, so ``line_no`` is a hash of the line and, where
+    lines repeat, of the repeat's number: the same on every cluster."""
+    return content_keys(spark.read.text(path).withColumnRenamed("value", "line"), "line_no")
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:

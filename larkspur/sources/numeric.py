@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.sources.keys import content_keys
+
 
 def feature_columns(df: DataFrame, key: str | None = "row_id") -> list[str]:
     """The columns between the key (if any) and the last (label) column."""
@@ -31,12 +33,11 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_numeric_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
     """A headerless numeric CSV of ``width`` columns, label last, as
-    ``row_id, f1 .. f(width-1), label``; ``row_id`` is Spark's increasing row
-    id, stable for a fixed file layout."""
+    ``row_id, f1 .. f(width-1), label``; ``row_id`` is a hash of the row's
+    values and, where rows repeat, of the repeat's number."""
     schema = T.StructType([T.StructField(f"f{i}", T.DoubleType()) for i in range(1, width)]
                           + [T.StructField("label", T.DoubleType())])
-    df = spark.read.schema(schema).options(header=False).csv(path)
-    return df.select(F.monotonically_increasing_id().alias("row_id"), *df.columns)
+    return content_keys(spark.read.schema(schema).options(header=False).csv(path), "row_id")
 
 
 def check_same_width(tables: dict[str, DataFrame]) -> int:
