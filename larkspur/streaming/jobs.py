@@ -9,14 +9,17 @@ replayed, so replays are harmless), and the current table is read back as the
 row of the newest batch for every key.  No job rewrites the whole table per
 batch, and no event-time watermark is used, so late rows are never dropped.
 
-Every ``*_stream`` function takes ``(spark, base_dir)``, runs the stream over
-everything present, and returns the resulting table.  The ``start_*``
+Every whole job takes ``(spark, base_dir)`` and an optional ``state_dir``,
+runs the stream over everything that arrived since its last run there, and
+returns the resulting table.  The ``start_*``
 functions are the reusable parts: they take explicit source, table and
 checkpoint paths and a trigger.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larkspur.functions.text import clean_tokens
 from larkspur.operators import sales as S
 from larkspur.operators.naive_bayes import WordCountBayesModel
-from larkspur.session import fresh_path
+from larkspur.session import work_dir
 from larkspur.sources.messages import INBOX_SCHEMA, SMS_LINES_SCHEMA, parse_labelled
 from larkspur.sources.retail import ORDER_LINES_SCHEMA, PURCHASES_SCHEMA, RetailTables, read_retail
 
@@ -84,6 +87,16 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def state_paths(spark: SparkSession, job: str, base_dir: str, state_dir: str | None) -> tuple[str, str]:
+    """Paths of a job's table and checkpoint.  A later run with the same
+    ``state_dir`` resumes there; by default each job and input has a folder in
+    the session's work folder, so it resumes within the session."""
+    if state_dir is None:
+        state_dir = f"{work_dir(spark)}/larkspur/streams/{hashlib.sha256(base_dir.encode()).hexdigest()}"
+    root = f"{state_dir.rstrip('/')}/{job}"
+    return f"{root}/table", f"{root}/checkpoint"
+
+
 # ------------------------------------------------------------ sales -------
 
 def panel_orders(t: RetailTables) -> DataFrame:
@@ -112,16 +125,15 @@ def start_monthly_sales(lines: DataFrame, t: RetailTables, table_path: str, chec
     return _start(panel, table_path, checkpoint, "update", available_now)
 
 
-def monthly_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_sales_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The monthly panel, maintained from ``order_lines`` read as a stream."""
     base = base_dir.rstrip("/")
     t = read_retail(spark, base)
-    lines = read_stream(spark, f"{base}/order_lines.parquet", ORDER_LINES_SCHEMA, 1)
-    table = fresh_path(spark, "monthly_sales_stream")
+    lines = read_stream(spark, f"{base}/order_lines.parquet", ORDER_LINES_SCHEMA)
+    table, checkpoint = state_paths(spark, "monthly_sales", base, state_dir)
     orders = panel_orders(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _run(start_monthly_sales(lines, t, table, fresh_path(spark, "checkpoint"),
-                                 orders=orders))
+        _run(start_monthly_sales(lines, t, table, checkpoint, orders=orders))
     finally:
         orders.unpersist()
     current = read_current(spark, table, S.PANEL_KEYS, ["monthly_sales"])
@@ -145,12 +157,12 @@ def start_purchases_current(purchases: DataFrame, table_path: str, checkpoint: s
     return _start(latest, table_path, checkpoint, "update", available_now)
 
 
-def purchases_current(spark: SparkSession, base_dir: str) -> DataFrame:
+def purchases_current(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """One current row per order, ``purchases`` read as a stream."""
-    source = f"{base_dir.rstrip('/')}/purchases.parquet"
-    table = fresh_path(spark, "purchases_current")
-    _run(start_purchases_current(read_stream(spark, source, PURCHASES_SCHEMA, 1), table,
-                                 fresh_path(spark, "checkpoint")))
+    base = base_dir.rstrip("/")
+    table, checkpoint = state_paths(spark, "purchases_current", base, state_dir)
+    purchases = read_stream(spark, f"{base}/purchases.parquet", PURCHASES_SCHEMA)
+    _run(start_purchases_current(purchases, table, checkpoint))
     current = read_current(spark, table, ["order_id"], PURCHASE_VALUES)
     return current.select("order_id", *[c for c in PURCHASE_VALUES])
 
@@ -174,16 +186,16 @@ def start_inbox_scoring(inbox: DataFrame, model: WordCountBayesModel, table_path
     return writer.start()
 
 
-def inbox_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def inbox_scoring_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Inbox predictions, ``inbox_messages`` read as a stream and scored with
     the model fitted on the labelled training split."""
     from larkspur.plans.text import fit
 
     base = base_dir.rstrip("/")
     model, _ = fit(spark, base)
-    table = fresh_path(spark, "inbox_scoring_stream")
-    inbox = read_stream(spark, f"{base}/inbox_messages.parquet", INBOX_SCHEMA, 1)
-    _run(start_inbox_scoring(inbox, model, table, fresh_path(spark, "checkpoint")))
+    table, checkpoint = state_paths(spark, "inbox_scoring", base, state_dir)
+    inbox = read_stream(spark, f"{base}/inbox_messages.parquet", INBOX_SCHEMA)
+    _run(start_inbox_scoring(inbox, model, table, checkpoint))
     return read_current(spark, table, ["msg_id"], ["score_0", "score_1", "prediction"])
 
 
@@ -199,12 +211,12 @@ def start_term_counts(lines: DataFrame, table_path: str, checkpoint: str,
     return _start(counts, table_path, checkpoint, "update", available_now)
 
 
-def term_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def term_counts_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-class token and line counts, ``sms_lines`` read as a stream."""
-    source = f"{base_dir.rstrip('/')}/sms_lines.parquet"
-    table = fresh_path(spark, "term_counts_stream")
-    _run(start_term_counts(read_stream(spark, source, SMS_LINES_SCHEMA, 1), table,
-                           fresh_path(spark, "checkpoint")))
+    base = base_dir.rstrip("/")
+    table, checkpoint = state_paths(spark, "term_counts", base, state_dir)
+    _run(start_term_counts(read_stream(spark, f"{base}/sms_lines.parquet", SMS_LINES_SCHEMA), table,
+                           checkpoint))
     return read_current(spark, table, ["label", "token"], ["n"])
 
 

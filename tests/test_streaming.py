@@ -48,3 +48,32 @@ def test_monthly_stream_resumes_without_double_counting(spark, sf_small):
     expected = sales.S.monthly_sales(t, exact=True)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     shutil.rmtree(scratch)
+
+
+STATEFUL = [
+    (J.monthly_sales_stream, "order_lines", sales.MONTHLY_SALES_SQL),
+    (J.purchases_current, "purchases", J.PURCHASES_CURRENT_SQL),
+    (J.inbox_scoring_stream, "inbox_messages", text.INBOX_CLASSIFICATION_SQL),
+    (J.term_counts_stream, "sms_lines", J.TERM_COUNTS_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,table,sql", STATEFUL, ids=[j.__name__ for j, _, _ in STATEFUL])
+def test_job_resumes_with_rows_that_arrive_later(spark, sf_tiny, tmp_path, job, table, sql):
+    """Half of the streamed table is there at the first call, the rest at the second."""
+    base = tmp_path / "tables"
+    base.mkdir()
+    for name in os.listdir(sf_tiny):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(sf_tiny, name), base / name)
+    rows = spark.read.parquet(os.path.join(sf_tiny, f"{table}.parquet"))
+    late = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 1
+    arriving = str(base / f"{table}.parquet")
+    rows.where(~late).write.parquet(arriving)
+    state = str(tmp_path / "state")
+    job(spark, str(base), state).count()
+    rows.where(late).write.mode("append").parquet(arriving)
+    got = job(spark, str(base), state)
+    batches = spark.read.parquet(*[str(p) for p in (tmp_path / "state").glob("*/table")])
+    assert batches.select("batch").distinct().count() >= 2
+    assert_same(got, duckdb_over(sf_tiny), sql)
