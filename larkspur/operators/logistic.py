@@ -18,8 +18,8 @@ accuracy of each run's current weights; finished runs drop out.
 Two engines run the same iteration:
 
 ``blocks`` (default)
-    The design matrix is cached once as one NumPy block per partition.  Each
-    iteration is a single Spark job: every task adds up its block's partial
+    The design matrix is cached once as NumPy blocks of a bounded number of
+    rows.  Each iteration is a single Spark job: every task adds up its blocks' partial
     gradients and correct counts (two matrix products), the partial sums are
     combined with a tree reduce, and the driver takes the step.  This is the
     pattern of Spark's own iterative learners (cached instance blocks plus one
@@ -34,6 +34,7 @@ Two engines run the same iteration:
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 from pyspark import StorageLevel
@@ -42,6 +43,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_TOL = 1e-2
 DEFAULT_MAX_ITER = 1000
+BLOCK_ROWS = 8192
 
 
 def stable_sigmoid(z: Column) -> Column:
@@ -49,17 +51,6 @@ def stable_sigmoid(z: Column) -> Column:
     return F.when(z >= 0, 1.0 / (1.0 + F.exp(-z))).otherwise(F.exp(z) / (1.0 + F.exp(z)))
 
 
-def linear_score(xs: list[Column], w) -> Column:
-    """``x . w`` as a plain sum of products (kept inside generated code)."""
-    terms = [x * F.lit(float(wj)) for x, wj in zip(xs, w) if float(wj) != 0.0]
-    if not terms:
-        return F.lit(0.0)
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def array_score(features: Column, w) -> Column:
     """``features . w`` for an ``array<double>`` column."""
     weights = F.array(*[F.lit(float(v)) for v in w])
@@ -169,43 +160,55 @@ def _aggregate_engine(data: DataFrame, width: int, runs: list[Run], tol: float,
     return runs
 
 
-def _design_blocks(rows, width: int, train_split: str, splits: list[str]):
-    """One NumPy block per partition: features, labels and split masks."""
-    rows = list(rows)
-    if not rows:
-        return
-    X = np.array([r["features"] for r in rows], dtype=np.float64).reshape(len(rows), width)
-    y = np.array([r["label"] for r in rows], dtype=np.float64)
-    part = np.array([r["split"] for r in rows], dtype=object)
-    yield X, y, part == train_split, [part == s for s in splits]
+def _design_blocks(rows, width: int, splits: list[str]):
+    """NumPy blocks of at most ``BLOCK_ROWS`` rows of one split: the split's
+    number, features and labels."""
+    rows = iter(rows)
+    while chunk := list(islice(rows, BLOCK_ROWS)):
+        for k, split in enumerate(splits):
+            own = [r for r in chunk if r["split"] == split]
+            if own:
+                yield (k, np.array([r["features"] for r in own], dtype=np.float64).reshape(-1, width),
+                       np.array([r["label"] for r in own], dtype=np.float64))
 
 
-def _block_pass(block, W: np.ndarray, need_grad: np.ndarray, need_acc: np.ndarray) -> np.ndarray:
+def _block_pass(block, W: np.ndarray, need_grad: np.ndarray, need_acc: np.ndarray,
+                train: int, n_splits: int) -> np.ndarray:
     """Partial sums of one block: gradients (width x runs), correct counts
     (splits x runs) and rows per split, flattened."""
-    X, y, train, masks = block
+    k, X, y = block
     Z = X @ W.T
     G = np.zeros((X.shape[1], W.shape[0]))
-    if need_grad.any():
-        Zt = Z[train][:, need_grad]
+    if k == train and need_grad.any():
+        Zt = Z[:, need_grad]
         e = np.exp(-np.abs(Zt))
-        P = np.where(Zt >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
-        G[:, need_grad] = X[train].T @ (y[train][:, None] - P)
-    correct = (Z >= 0) == (y[:, None] == 1)
-    counts = np.array([correct[m].sum(axis=0) for m in masks], dtype=np.float64)
-    counts[:, ~need_acc] = 0.0
-    sizes = np.array([m.sum() for m in masks], dtype=np.float64)
+        P = np.where(Zt >= 0, 1.0, e) / (1.0 + e)
+        G[:, need_grad] = X.T @ (y[:, None] - P)
+    counts = np.zeros((n_splits, W.shape[0]))
+    if need_acc.any():
+        counts[k, need_acc] = ((Z[:, need_acc] >= 0) == (y[:, None] == 1)).sum(axis=0)
+    sizes = np.zeros(n_splits)
+    sizes[k] = len(y)
     return np.concatenate([G.ravel(), counts.ravel(), sizes])
 
 
 def _block_engine(data: DataFrame, width: int, runs: list[Run], tol: float, max_iter: int,
                   trace: bool, final_accuracy: bool, train_split: str,
                   splits: tuple[str, ...]) -> list[Run]:
-    splits = list(splits)
-    n_runs = len(runs)
-    blocks = (data.select("split", "features", "label").rdd
-              .mapPartitions(lambda rows: _design_blocks(rows, width, train_split, splits))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    splits = list(dict.fromkeys([*splits, train_split]))
+    train, n_runs, n_splits = splits.index(train_split), len(runs), len(splits)
+
+    def blocks_of(rows: DataFrame):
+        return (rows.select("split", "features", "label").rdd
+                .mapPartitions(lambda part: _design_blocks(part, width, splits))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
+    # Gradients need the training rows only; the others are read when an
+    # accuracy is due.
+    train_blocks = blocks_of(data.where(F.col("split") == train_split))
+    other_blocks = blocks_of(data.where(F.col("split") != train_split))
+    all_blocks = data.sparkSession.sparkContext.union([train_blocks, other_blocks])
+    nothing = np.zeros((width + n_splits) * n_runs + n_splits)
     W = np.array([np.zeros(width) if r.weights is None else np.asarray(r.weights, dtype=float)
                   for r in runs])
     rates = np.array([r.rate for r in runs])
@@ -214,11 +217,13 @@ def _block_engine(data: DataFrame, width: int, runs: list[Run], tol: float, max_
     due = np.zeros(n_runs, dtype=np.int64)  # iteration whose accuracy is still due
     # With few partitions the driver adds the partial sums itself; with many,
     # a two-level tree reduce keeps that work off the driver.
-    depth = 2 if blocks.getNumPartitions() > 32 else 1
+    depth = 2 if all_blocks.getNumPartitions() > 32 else 1
     try:
         while active.any() or due.any():
             Wk, grad_k, acc_k = W.copy(), active.copy(), due > 0
-            total = blocks.map(lambda b: _block_pass(b, Wk, grad_k, acc_k)).treeReduce(
+            blocks = all_blocks if acc_k.any() else train_blocks
+            total = blocks.treeAggregate(
+                nothing, lambda so_far, b: so_far + _block_pass(b, Wk, grad_k, acc_k, train, n_splits),
                 lambda a, b: a + b, depth=depth)
             G = total[: width * n_runs].reshape(width, n_runs)
             counts = total[width * n_runs: (width + len(splits)) * n_runs].reshape(len(splits), n_runs)
@@ -241,7 +246,8 @@ def _block_engine(data: DataFrame, width: int, runs: list[Run], tol: float, max_
                 if trace or (final_accuracy and not active[i]):
                     due[i] = runs[i].iterations
     finally:
-        blocks.unpersist()
+        train_blocks.unpersist()
+        other_blocks.unpersist()
     for i, r in enumerate(runs):
         r.weights = W[i]
     return runs

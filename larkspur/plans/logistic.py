@@ -22,7 +22,6 @@ COMPARED_LAMBDA = 2.0 ** -4
 
 # ---------------------------------------------------------------- SQL ------
 
-_FEATURES_SQL = "[1.0, {cols}]"
 
 
 def _design_sql(table: str, split: str, columns: list[str]) -> str:
