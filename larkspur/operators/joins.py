@@ -28,12 +28,6 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return int(size if isinstance(size, int) else size.toString())
 
 
-def fits_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when the estimated size of ``df`` is within ``limit_bytes``."""
-    size = estimated_bytes(df)
-    return size is not None and size <= limit_bytes
-
-
 def hot_keys(fact: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
              max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Keys holding at least ``hot_rows`` fact rows, at most ``max_keys`` of
@@ -70,7 +64,9 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     salt_of_row: Column = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]),
                                  F.lit(salt_buckets))
     salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_hot"), salt_of_row).otherwise(F.lit(0)))
+                   # Null keys match nothing, so any sub-key will do for them.
+                   .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), salt_of_row)
+                               .otherwise(F.lit(0)))
                    .drop("_hot"))
     salted_dim = (dim.join(hot, key, "left")
                   .withColumn("_salt", F.explode(

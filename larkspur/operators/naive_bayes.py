@@ -118,15 +118,20 @@ class WordCountBayesModel:
         without tokens are kept and decided by the priors."""
         alphas = alphas or [self.alpha]
         denominators = denominators or [self.denominator]
-        occurrences = docs.select(*keys, F.explode_outer(tokens).alias("token"))
-        joined = skew_safe_join(occurrences, self.counts, "token", how="left")
-        seen = F.col("token").isNotNull()
-        sums = [F.count("token").alias("_len")]
-        for i, a in enumerate(alphas):
-            for c in (0, 1):
-                term = F.log(F.coalesce(F.col(f"n{c}"), F.lit(0)) + a)
-                sums.append(F.coalesce(F.sum(F.when(seen, term)), F.lit(0.0)).alias(f"_s{c}_{i}"))
-        per_doc = joined.groupBy(*keys).agg(*sums)
+        # Documents are shuffled once, by key, before their tokens are spread
+        # out; both groupings below then stay within their partitions.
+        occurrences = (docs.select(*keys, tokens).repartition(*keys)
+                       .select(*keys, F.explode_outer(tokens).alias("token"))
+                       .groupBy(*keys, "token").agg(F.count("token").alias("_tf")))
+        # Logarithms are taken once per word of the vocabulary.
+        terms = {f"_t{c}_{i}": (F.log(F.col(f"n{c}") + a), math.log(a))
+                 for i, a in enumerate(alphas) for c in (0, 1)}
+        weights = self.counts.select("token", *[seen.alias(name) for name, (seen, _) in terms.items()])
+        joined = skew_safe_join(occurrences, weights, "token", how="left")
+        per_doc = joined.groupBy(*keys).agg(
+            F.sum("_tf").alias("_len"),
+            *[F.sum(F.col("_tf") * F.coalesce(name, F.lit(unseen))).alias(name.replace("_t", "_s"))
+              for name, (_, unseen) in terms.items()])
 
         lp0, lp1 = self.log_priors()
         combos = []

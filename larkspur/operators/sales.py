@@ -122,11 +122,9 @@ def distinct_per_group(df: DataFrame, key: str, value: Column, approx: bool = Fa
     if approx:
         return df.groupBy(key).agg(
             F.approx_count_distinct(value, rsd).cast("double").alias("n_distinct"))
-    pairs = df.select(key, value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    counted = pairs.groupBy(key).agg(F.count("_v").alias("n_distinct"))
-    # Keys whose values are all null still get a row, with 0.
-    return (df.select(key).distinct().join(counted, key, "left")
-            .select(key, F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")))
+    # A null value stays as a pair of its own, so keys without values get 0.
+    pairs = df.select(key, value.alias("_v")).distinct()
+    return pairs.groupBy(key).agg(F.count("_v").alias("n_distinct"))
 
 
 def state_distinct_totals(t: RetailTables, approx: bool = False) -> DataFrame:
