@@ -6,19 +6,24 @@ difference of its losses per word: below zero, the target model predicts it
 better.  The models are matched in size as well: background counts are scaled
 to the number of words in the target, so that rare words cost both alike.
 
-Counts come from every word of every document.  A document's own words are
-taken out of both models before it is scored, so target documents have no
-advantage over others.
-
-Texts become lists of word numbers, stored in blocks of documents.  A block
-asks for each of its different word pairs once, from the task where that pair
-of all blocks is added up, so a pair found in every document moves once for
-each block and not once for each document.
+Counts come from every word of every document, and every different word is
+told apart, however many there are.  A document's own words are taken out of
+both models before it is scored, so target documents have no advantage over
+others.
+
+Texts are stored in blocks of documents: the hashes of a block's different
+words, and its texts as numbers into them.  A block asks for each of its
+different words and word pairs once, from the task where that word or pair of
+all blocks is added up, so a pair found in every document moves once for each
+block and not once for each document.  No task or driver holds the words of
+the whole corpus.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,69 +36,60 @@ from larkspur.llm.arrays import mix64, segment_sums, text_chunks, words_of
 from larkspur.llm.tables import held_out, read_table
 from larkspur.session import fresh_path
 
-VOCABULARY_SIZE = 1 << 16
-# Word numbers: the edge of a text, words outside the vocabulary, then words by frequency.
-EDGE, RARE, FIRST_WORD = 0, 1, 2
+# The edge of a text, as a word hash and as a number into the words of a block.
+EDGE = 0
 BLOCK_WORDS = 1 << 20
 PAIRS_PER_TASK = 1 << 21
 PRIOR = 20.0
+_STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def common_words(documents: DataFrame, most: int = VOCABULARY_SIZE - FIRST_WORD) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, commonest first."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers, most of them with some leading zero bytes, as eight compressed
+    byte planes."""
+    return zlib.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, data, bounds in text_chunks(batch.column(0), 8 << 20):
-                own, own_times = np.unique(words_of(data, bounds).hashes, return_counts=True)
-                words, at = np.unique(np.concatenate([words, own]), return_inverse=True)
-                times = np.bincount(at, np.concatenate([times, own_times]), len(words)).astype(np.int64)
-                if len(words) > 1 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names)
-                    words, times = words[:0], times[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names)
-
-    names = ["word", "times"]
-    rows = (documents.select(F.col("text").cast("string")).mapInArrow(count, "word long, times long")
-            .groupBy("word").agg(F.sum("times").alias("times"))
-            .orderBy(F.desc("times"), "word").limit(most).select("word").toArrow())
-    return rows.column(0).to_numpy().view(np.uint64)
-
-
-def number_words(data: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray,
-                 numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of a run of texts, and the texts' bounds among them;
-    ``vocabulary`` is ascending."""
-    words = words_of(data, bounds)
-    if not len(vocabulary):
-        return np.full(len(words.hashes), RARE, np.uint16), words.bounds
-    at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words.hashes, numbers[at], RARE).astype(np.uint16), words.bounds
-
-
-def _blocks(documents: DataFrame, targets: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+
+
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop what a job shuffled when the job ends: nothing reads it
+    again, and texts take as much disk as the rest of the scoring."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _blocks(documents: DataFrame, targets: DataFrame) -> DataFrame:
     """Store all documents as blocks: doc_ids, whether each is a target, its
-    number of words, and the word numbers end to end."""
+    number of words, the hashes of the block's different words and the edge,
+    ascending, and the texts end to end as numbers into these."""
     spark = documents.sparkSession
-    order = np.argsort(vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary[order], (order + FIRST_WORD).astype(np.uint16)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_chunks(batch.column(1)):
-                ids, at = number_words(data, bounds, *shared.value)
+                words = words_of(data, bounds)
+                rows = batch.slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(bounds) - 1),
-                     pa.array([ids[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
-                    ["doc_id", "words"])
+                    [rows.column(0), pa.array([words.hashes[a:b].tobytes() for a, b in zip(
+                        words.bounds[:-1], words.bounds[1:])], pa.binary()), rows.column(2)],
+                    ["doc_id", "words", "target"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         held, size, nth = [], 0, TaskContext.get().partitionId() << 24
-        for batch in batches:
-            sizes = pc.binary_length(batch.column(1)).to_numpy() // 2
+        for batch in encode(batches):
+            sizes = pc.binary_length(batch.column(1)).to_numpy() // 8
             ends, first = np.cumsum(sizes), 0
             while first < len(batch):
                 before = ends[first] - sizes[first]
@@ -111,48 +107,66 @@ def _blocks(documents: DataFrame, targets: DataFrame, vocabulary: np.ndarray) ->
     def block(held: list[pa.RecordBatch], key: int) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held)
         words = rows["words"].to_pylist()
+        hashes, numbers = np.unique(np.frombuffer(b"".join([bytes(8), *words]), np.uint64), return_inverse=True)
         return pa.RecordBatch.from_pydict({
             "block": pa.array([key], pa.int64()),
             "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "target": pa.array([rows["target"].to_pylist()], pa.list_(pa.bool_())),
-            "sizes": pa.array([[len(w) // 2 for w in words]], pa.list_(pa.int32())),
-            "words": pa.array([b"".join(words)], pa.binary())})
+            "sizes": pa.array([[len(w) // 8 for w in words]], pa.list_(pa.int32())),
+            "hashes": pa.array([hashes.view(np.int64)], pa.list_(pa.int64())),
+            "words": pa.array([_pack(numbers[1:])], pa.binary())})
 
-    # Documents without an id match no target; a hash of the words spreads them out.
-    encoded = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, words binary").withColumn("key", F.coalesce("doc_id", F.xxhash64("words")))
+    # Documents without an id match no target; a hash of the text spreads them out.
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
+        "key", F.coalesce("doc_id", F.xxhash64("text")))
     marks = targets.select(F.col("doc_id").cast("long").alias("key")).where("key is not null").distinct().withColumn(
         "target", F.lit(True))
     path = fresh_path(spark, "word-numbers")
-    (encoded.join(marks, "key", "left")
-     .select("doc_id", "words", (F.coalesce("target", F.lit(False)) & F.col("doc_id").isNotNull()).alias("target"))
-     .mapInArrow(gather, "block long, doc_ids array<long>, target array<boolean>, sizes array<int>, words binary")
-     .write.parquet(path))
+    stored = (rows.join(marks, "key", "left").select(
+        "doc_id", "text", (F.coalesce("target", F.lit(False)) & F.col("doc_id").isNotNull()).alias("target"))
+        .mapInArrow(gather, "block long, doc_ids array<long>, target array<boolean>, sizes array<int>, "
+                            "hashes array<long>, words binary"))
+    stored.write.parquet(path)
     return spark.read.parquet(path)
 
 
 @dataclass
 class Pairs:
-    """The word pairs of a block's documents, edges included: pair, document,
-    and each document's bounds among them."""
+    """The word pairs of a block's documents, edges included: the numbers of
+    both words and of the pair, the document, and each document's bounds among
+    them.  ``keys`` are the hashes of the block's different words, then, from
+    ``first_pair`` on, those of its different pairs."""
 
+    left: np.ndarray
+    right: np.ndarray
     pairs: np.ndarray
+    keys: np.ndarray
+    first_pair: int
     owners: np.ndarray
     bounds: np.ndarray
     target: np.ndarray
 
     @classmethod
-    def of(cls, words: bytes, sizes: np.ndarray, target: np.ndarray) -> Pairs:
-        ids = np.frombuffer(words, np.uint16).astype(np.uint32)
+    def of(cls, hashes: np.ndarray, words: bytes, sizes: np.ndarray, target: np.ndarray) -> Pairs:
+        ids = _unpack(words).astype(np.int64)
         ends = np.cumsum(sizes)
         right = np.insert(ids, ends, EDGE)
         left = np.insert(ids, ends - sizes, EDGE)
-        return cls(left << np.uint32(16) | right, np.repeat(np.arange(len(sizes)), sizes + 1),
+        # Adding 1 keeps the pair of an empty text, edge and edge, apart from the edge itself.
+        keys, pairs = np.unique(mix64((hashes[left] + np.uint64(1)) * _STEP + hashes[right]), return_inverse=True)
+        return cls(left, right, pairs, np.concatenate([hashes, keys]), len(hashes),
+                   np.repeat(np.arange(len(sizes)), sizes + 1),
                    np.concatenate([[0], np.cumsum(sizes + 1)]), target)
 
-    def own_counts(self, keys: np.ndarray) -> np.ndarray:
-        """For every position, how often its document holds the same key."""
-        _, at, times = np.unique(self.owners << 32 | keys, return_inverse=True, return_counts=True)
+    def counts(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each key is found at the chosen positions; a word counts
+        where it ends a pair."""
+        return np.concatenate([np.bincount(self.right[chosen], minlength=self.first_pair),
+                               np.bincount(self.pairs[chosen], minlength=len(self.keys) - self.first_pair)])
+
+    def own_counts(self, numbers: np.ndarray) -> np.ndarray:
+        """For every position, how often its document holds the same number."""
+        _, at, times = np.unique(self.owners << 32 | numbers, return_inverse=True, return_counts=True)
         return times[at]
 
 
@@ -167,29 +181,17 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pairs(row: pa.Table) -> Pairs:
-    return Pairs.of(row["words"][0].as_py(), _column(row, "sizes").astype(np.int64), _column(row, "target"))
-
-
-def word_counts(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word number ends a pair, in all and in target documents."""
+    return Pairs.of(_column(row, "hashes").view(np.uint64), row["words"][0].as_py(),
+                    _column(row, "sizes").astype(np.int64), _column(row, "target"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everywhere, target = np.zeros(VOCABULARY_SIZE, np.int64), np.zeros(VOCABULARY_SIZE, np.int64)
-        for row in _tables(batches):
-            own = _pairs(row)
-            ids = own.pairs & 0xFFFF
-            everywhere += np.bincount(ids, minlength=VOCABULARY_SIZE)
-            target += np.bincount(ids[own.target[own.owners]], minlength=VOCABULARY_SIZE)
-        used = np.flatnonzero(everywhere)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(everywhere[used]), pa.array(target[used])],
-                                         ["word", "everywhere", "target"])
 
-    rows = blocks.select("words", "sizes", "target").mapInArrow(
-        count, "word long, everywhere long, target long").groupBy("word").agg(
-        F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target")).toArrow()
-    counts = np.zeros((2, VOCABULARY_SIZE), np.int64)
-    counts[:, rows["word"].to_numpy()] = rows["everywhere"].to_numpy(), rows["target"].to_numpy()
-    return counts[0], counts[1]
+def _totals(blocks: DataFrame) -> tuple[int, int, int]:
+    """Number of word pairs in all and in target documents, and of different
+    words, the edge included."""
+    ends = F.col("sizes").cast("long") + 1
+    everywhere, target = blocks.select(F.inline(F.arrays_zip("sizes", "target"))).agg(
+        F.sum(ends), F.sum(F.when(F.col("target"), ends))).first()
+    return everywhere or 0, target or 0, blocks.select(F.explode("hashes")).distinct().count()
 
 
 def losses(pair: np.ndarray, context: np.ndarray, word: np.ndarray, total: np.ndarray, scale: float,
@@ -211,66 +213,64 @@ def score_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
     without its own words only; other columns are not read.
     """
     spark = documents.sparkSession
-    vocabulary = common_words(documents)
-    blocks = _blocks(documents, targets, vocabulary)
-    kinds = len(vocabulary) + FIRST_WORD
-    everywhere, in_target = word_counts(blocks)
-    shared = spark.sparkContext.broadcast((everywhere, in_target))
-    parts = 1 + int(everywhere.sum()) // PAIRS_PER_TASK
+    with _brief_shuffles(spark):
+        blocks = _blocks(documents, targets)
+        everywhere, in_target, words = _totals(blocks)
+    kinds = words + 1  # and one for words never seen
+    parts = 1 + everywhere // PAIRS_PER_TASK
 
-    def part_of(pairs: np.ndarray) -> np.ndarray:
-        return (mix64(pairs.astype(np.uint64) + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
+    def part_of(keys: np.ndarray) -> np.ndarray:
+        # Ranges of hashes, so that keys in ascending order have their parts in order too.
+        return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _tables(batches):
             own = _pairs(row)
-            keys, at, times = np.unique(own.pairs, return_inverse=True, return_counts=True)
-            target = np.bincount(at, own.target[own.owners], len(keys)).astype("<u4")
-            part = part_of(keys)
-            order = np.argsort(part, kind="stable")
-            used, first = np.unique(part[order], return_index=True)
+            times, target = own.counts(), own.counts(own.target[own.owners])
+            order = np.argsort(own.keys)
+            keys = own.keys[order]
+            used, first = np.unique(part_of(keys), return_index=True)
             cuts = list(zip(first, [*first[1:], len(keys)]))
-            pack = lambda values: pa.array([values[order[a:b]].tobytes() for a, b in cuts], pa.binary())
+            pack = lambda values: pa.array([_pack(values[a:b]) for a, b in cuts], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array(np.full(len(used), row["block"][0].as_py())), pack(keys),
-                 pack(times.astype("<u4")), pack(target)], ["part", "block", "pairs", "everywhere", "target"])
+                [pa.array(used), pa.array(np.full(len(used), row["block"][0].as_py())),
+                 pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
+                 pack(times[order]), pack(target[order])], ["part", "block", "keys", "everywhere", "target"])
 
     def add(asked: pa.Table) -> pa.Table:
-        flat = lambda name: np.frombuffer(b"".join(asked[name].to_pylist()), "<u4")
-        _, at = np.unique(flat("pairs"), return_inverse=True)
-        ends = np.cumsum([len(p.as_py()) // 4 for p in asked["pairs"]])
+        keys = [np.cumsum(_unpack(p.as_py()), dtype=np.uint64) for p in asked["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
         answers = {}
         for name in ("everywhere", "target"):
-            total = np.bincount(at, flat(name)).astype("<i8")[at]
-            answers[name] = pa.array([t.tobytes() for t in np.split(total, ends[:-1])], pa.binary())
+            times = np.concatenate([_unpack(p.as_py()) for p in asked[name]])
+            total = np.bincount(at, times).astype(np.int64)[at]
+            answers[name] = pa.array([_pack(t) for t in np.split(total, ends[:-1])], pa.binary())
         return pa.table({"block": asked["block"], "part": asked["part"], **answers})
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         own = _pairs(rows)
-        keys, at = np.unique(own.pairs, return_inverse=True)
-        order = np.argsort(part_of(keys), kind="stable")
+        order = np.argsort(own.keys)
         answers = answers.sort_by("part")
         counts = []
-        for name in ("everywhere", "target"):
-            total = np.empty(len(keys), np.int64)
-            total[order] = np.frombuffer(b"".join(answers[name].to_pylist()), "<i8")
-            counts.append(total[at])
-        left, right = own.pairs >> np.uint32(16), own.pairs & np.uint32(0xFFFF)
-        mine = [own.own_counts(own.pairs), own.own_counts(left), own.own_counts(right)]
+        for name in ("target", "everywhere"):
+            total = np.empty(len(order), np.int64)
+            total[order] = np.concatenate([_unpack(p.as_py()) for p in answers[name]])
+            counts.append([total[own.first_pair + own.pairs], total[own.left], total[own.right]])
+        mine = [own.own_counts(own.pairs), own.own_counts(own.left), own.own_counts(own.right)]
         sizes = np.diff(own.bounds)
-        words = shared.value
-        size_ratio = words[1].sum() / max(words[0].sum(), 1)
         result = []
-        for model, inside, scale in ((1, own.target[own.owners], 1.0), (0, True, size_ratio or 1.0)):
-            rest = [c - m * inside for c, m in zip((counts[model], words[model][left], words[model][right]), mine)]
-            total = words[model].sum() - sizes[own.owners] * inside
+        for found, pairs, inside, scale in ((counts[0], in_target, own.target[own.owners], 1.0),
+                                            (counts[1], everywhere, True, in_target / everywhere or 1.0)):
+            rest = [c - m * inside for c, m in zip(found, mine)]
+            total = pairs - sizes[own.owners] * inside
             result.append(segment_sums(losses(*rest, total, scale, kinds), own.bounds) / sizes)
         return pa.table({"doc_id": rows["doc_ids"].combine_chunks().flatten(),
                          "n_words": sizes - 1, "target_loss": result[0], "background_loss": result[1],
                          "score": result[0] - result[1]})
 
-    answers = (blocks.select("block", "words", "sizes", "target")
-               .mapInArrow(ask, "part long, block long, pairs binary, everywhere binary, target binary")
+    answers = (blocks.select("block", "hashes", "words", "sizes", "target")
+               .mapInArrow(ask, "part long, block long, keys binary, everywhere binary, target binary")
                .groupBy("part").applyInArrow(add, "block long, part long, everywhere binary, target binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, target_loss double, background_loss double, score double")

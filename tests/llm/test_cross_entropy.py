@@ -65,6 +65,17 @@ def test_scores_equal_plain_counts(spark, rows, monkeypatch, block_words):
         assert mine["score"] == pytest.approx(plain[0] - plain[1], abs=1e-9)
 
 
+def test_every_word_is_told_apart_in_a_large_vocabulary(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(70_000)]
+    made = [(i, " ".join(rng.sample(words, 60_000 if i else 70_000)), 0, 0, 0) for i in range(3)]
+    made.append((3, " ".join(words[:50] + words[-50:]), 0, 0, 0))
+    got = cross_entropy.score_documents(spark.createDataFrame(made, SCHEMA), spark.createDataFrame(
+        [(1,), (3,)], "doc_id long")).orderBy("doc_id").collect()
+    for mine, plain in zip(got, plain_scores(made, {1, 3}), strict=True):
+        assert [mine["target_loss"], mine["background_loss"]] == pytest.approx(plain, abs=1e-9)
+
+
 def test_target_like_texts_score_lower(spark, rows):
     got = cross_entropy.score_documents(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(
         [(i,) for i in range(0, 30, 3)], "doc_id long")).where("doc_id between 30 and 59 and n_words > 4").collect()
