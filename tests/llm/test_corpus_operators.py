@@ -88,6 +88,20 @@ def test_similarity_join_finds_every_link(documents, rows, monkeypatch, paired):
     assert got == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_a_short_text_alone_has_one_shingle(text):
+    _, data, bounds = next(text_chunks(pa.array([text])))
+    hashes, cuts = jaccard.shingles_of(words_of(data, bounds))
+    _, data, bounds = next(text_chunks(pa.array([text, "a b c d e f g"])))
+    among_others, _ = jaccard.shingles_of(words_of(data, bounds))
+    assert cuts.tolist() == [0, 1] and hashes.tolist() == among_others[:1].tolist()
+
+
+def test_similarity_of_a_table_with_one_short_text(spark):
+    got = jaccard.similar_documents(spark.createDataFrame([(4, "one two")], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(4, 1, 4)]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500)]
     got = {r["node"]: r["root"] for r in connected_components(
