@@ -17,6 +17,15 @@ from larkspur.llm.tables import read_table
 from larkspur.session import fresh_path
 
 
+ROW_KEY = "_row_key"
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a hash of id and text, which tells documents apart that have no id
+    or share one."""
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is below the threshold."""
     model = toxicity.fit_from_tables(spark, docs, base_dir)
@@ -31,18 +40,26 @@ def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near
-    duplicates, once.  Documents without words belong to no group and stay;
-    documents without an id go, as nothing can tell them apart."""
-    groups = jaccard.similar_documents(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    duplicates, once; one without an id only if no other has one.  Documents
+    without words belong to no group and stay."""
+    worded = F.coalesce(F.col("text").rlike(mixing.WORD), F.lit(False))
+    rows = with_row_key(docs.where(worded))
+    groups = jaccard.similar_documents(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW_KEY), "component_id").distinct()
+    first = (groups.join(rows.select(ROW_KEY, "doc_id").distinct(), ROW_KEY).groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW_KEY)).alias("first"))
+             .select(f"first.{ROW_KEY}"))
+    kept = rows.join(first, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY])
+    return kept.select(docs.columns).unionByName(docs.where(~worded))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Bring the sources to their target weights: a document appears as often
     as the mix takes it, which may be never or twice."""
-    copies = mixing.mix(docs).where(F.col("copies") > 0).select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    rows = with_row_key(docs)
+    copies = mixing.mix(rows.select(F.col(ROW_KEY).alias("doc_id"), "text", "source")).where(
+        F.col("copies") > 0).select(F.col("doc_id").alias(ROW_KEY), "copies").distinct()
+    return (rows.join(copies, ROW_KEY)
             .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(docs.columns))
 

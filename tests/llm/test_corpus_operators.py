@@ -271,6 +271,22 @@ def test_every_operator_takes_an_empty_table(spark, nothing):
         assert result.collect() == []
 
 
+def test_pipeline_keeps_different_texts_without_an_id_or_with_a_shared_one(spark):
+    import corpus_pipeline
+
+    text = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnop", k=40))
+    different = [(None, text(1)), (None, text(2)), (5, text(3)), (5, text(4)), (6, text(5)), (None, ""), (7, None)]
+    copies = [(None, text(5)), (9, text(5) + " z"), (6, text(5)), (None, text(1))]
+    docs = spark.createDataFrame([(*row, "web") for row in different + copies],
+                                 "doc_id long, text string, source string")
+    order = lambda rows: sorted(((r[0], r[1]) for r in rows), key=str)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert order(kept) == order(different)
+    # A single source is mixed to half again its size, so each text is there once or twice.
+    mixed = order(corpus_pipeline.mix_sources(spark, spark.createDataFrame(kept, docs.schema), "").collect())
+    assert all(mixed.count(row) in (1, 2) for row in different if row[1])
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     import corpus_pipeline
 
