@@ -9,7 +9,8 @@ measured exactly on the original vectors.
 
 Centres are fitted on a bounded sample; every vector is indexed.  Long lists
 are dealt out in parts, so a vector repeated any number of times fills many
-tasks rather than one.
+tasks rather than one.  Queries are dealt out in blocks, so however many there
+are, a group joins a bounded number of them with a part of a list.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SAMPLE = 16384
 MOST_LISTS = 4096
 PROBED_SHARE = 0.6
 PART_ROWS = 4096
+QUERY_ROWS = 4096
 COLUMNS = 16
 CONFIDENCE = 2.1
 
@@ -105,7 +107,9 @@ def nearest_vectors(embeddings: DataFrame, every: int = QUERY_EVERY) -> DataFram
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     empty = "query_id long, rank int, vec_id long, score double"
-    lengths = rows.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
+    is_query = F.col("vec_id") % every == 0
+    lengths = rows.groupBy(F.size("embedding").alias("dims")).agg(
+        F.count("*").alias("count"), F.count_if(is_query).alias("queries")).orderBy(F.desc("count"), "dims").first()
     if lengths is None:
         return spark.createDataFrame([], empty)
     rows = rows.where(F.size("embedding") == lengths["dims"])
@@ -128,9 +132,12 @@ def nearest_vectors(embeddings: DataFrame, every: int = QUERY_EVERY) -> DataFram
     # One row for each list: how many parts it is dealt out in.
     parts = F.broadcast(stored.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
     stored = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    asked = (rows.where(F.col("vec_id") % every == 0).mapInArrow(assign(probes), schema)
+    blocks = max(1, -(-lengths["queries"] // QUERY_ROWS))
+    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = (rows.where(is_query).mapInArrow(assign(probes), schema)
              .select("vec_id", "embedding", F.explode("lists").alias("list")).join(parts, "list")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")))
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -149,8 +156,9 @@ def nearest_vectors(embeddings: DataFrame, every: int = QUERY_EVERY) -> DataFram
         return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()),
                                           ("score", pa.float64())]))
 
-    hits = stored.select("list", "part", "vec_id", "embedding").groupBy("list", "part").cogroup(
-        asked.select("list", "part", "vec_id", "embedding").groupBy("list", "part")).applyInArrow(
+    group = ["list", "part", "block"]
+    hits = stored.select(*group, "vec_id", "embedding").groupBy(*group).cogroup(
+        asked.select(*group, "vec_id", "embedding").groupBy(*group)).applyInArrow(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEAREST).select(

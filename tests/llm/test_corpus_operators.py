@@ -195,7 +195,9 @@ def test_shards_are_stable_weighted_and_gapless(spark):
     assert all(r["grown_shard"] in (r["shard"], 3) for r in got) and {r["size"] for r in got} == {18}
 
 
-def test_neighbours_are_nearly_those_of_brute_force(spark):
+@pytest.mark.parametrize("query_rows", [vectors.QUERY_ROWS, 4])
+def test_neighbours_are_nearly_those_of_brute_force(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(vectors, "QUERY_ROWS", query_rows)  # 4 deals the queries out in several blocks
     rng = np.random.default_rng(4)
     made = rng.normal(size=(1500, 16))
     made[700:1000] = made[700]  # a vector that repeats very often
