@@ -34,7 +34,7 @@ def spark():
     from larkspur.session import build_session
 
     session = build_session("local[4]", "larkspur-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
