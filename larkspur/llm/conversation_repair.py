@@ -233,8 +233,10 @@ def plan_conversations(turns: DataFrame) -> DataFrame:
 def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     """conv_id, place (from 0), role and text of every turn after the repair."""
     originals = _marked(turns).groupBy("key").agg(F.first(F.struct("role", "text")).alias("original"))
+    # Inserted turns have no original; a key of their own spreads them over the tasks.
+    own = F.unhex(F.md5(F.concat_ws(" ", "conv_id", "place")))
     placed = plans.select("conv_id", F.posexplode("remaining").alias("place", "turn")).select(
-        "conv_id", "place", "turn.key", "turn.role")
+        "conv_id", "place", F.coalesce("turn.key", own).alias("key"), "turn.role")
     return placed.join(originals, "key", "left").select(
         "conv_id", "place", F.coalesce("role", "original.role").alias("role"),
         F.coalesce("original.text", F.lit("")).alias("text"))
