@@ -214,3 +214,38 @@ def join_losses(t: RetailTables) -> DataFrame:
             .select("reason",
                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
                     F.coalesce("price_total", F.lit(0)).cast("double").alias("price_total")))
+
+
+def double_count_audit(t: RetailTables) -> DataFrame:
+    """``year, month, source_lines, source_total, once_lines, once_total``: the
+    size of the item-level fact, and what is left of it when each order counts
+    in its latest version only, and each buyer and order line once.
+
+    Both are counted for each order before orders and lines meet, so the fact
+    itself, in which repeats multiply each other, is never built."""
+    copies = t.buyers.groupBy("customer_id").agg(F.count("*").alias("_buyers"))
+    versions = t.purchases.select(
+        "order_id", "customer_id", "ingested_at", F.year("order_purchase_timestamp").alias("year"),
+        F.month("order_purchase_timestamp").alias("month")).join(copies, "customer_id", "left")
+    months = versions.groupBy("order_id", "year", "month").agg(
+        F.coalesce(F.sum("_buyers"), F.lit(0)).alias("_times"), F.max("ingested_at").alias("_latest"),
+        F.max_by(F.col("_buyers").isNotNull(), "ingested_at").alias("_known"))
+    latest = F.max("_latest").over(Window.partitionBy("order_id"))
+    months = months.withColumn("_once", (F.col("_known") & (F.col("_latest") == latest)).cast("int"))
+
+    items = t.order_lines.groupBy("order_id", "order_item_id").agg(
+        F.count("*").alias("_copies"), F.first(F.struct("product_id", "price")).alias("_line"))
+    items = items.select("order_id", "_copies", "_line.product_id", cents("_line.price").alias("_price"))
+    sold = skew_safe_join(items, product_categories(t).select("product_id"), "product_id",
+                          dim_bytes=product_categories_bytes(t))
+    orders = sold.groupBy("order_id").agg(
+        F.sum("_copies").alias("_all"), F.sum((F.col("_copies") * F.col("_price")).cast(MONEY)).alias("_all_total"),
+        F.count("*").alias("_items"), F.sum("_price").alias("_items_total"))
+
+    total = lambda times, amount: F.coalesce(
+        F.sum((F.col(times) * F.col(amount)).cast(MONEY)), F.lit(0)).cast("double")
+    return (months.where("_times > 0").join(orders, "order_id").groupBy("year", "month").agg(
+        F.sum(F.col("_times") * F.col("_all")).alias("source_lines"),
+        total("_times", "_all_total").alias("source_total"),
+        F.sum(F.col("_once") * F.col("_items")).alias("once_lines"),
+        total("_once", "_items_total").alias("once_total")))

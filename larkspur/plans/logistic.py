@@ -154,18 +154,23 @@ def logistic_l2_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "lambda double, split string, accuracy double, iterations int")
 
 
-def logit_lbfgs_fit(spark: SparkSession, base_dir: str, lam: float = COMPARED_LAMBDA) -> DataFrame:
-    """Converged L2 fit with a free intercept, by Spark ML's L-BFGS solver.
-
-    Spark minimises mean loss + regParam/2 |w|^2, so regParam = lambda / n
-    gives the optimum of the summed loss + lambda/2 |w|^2."""
-    data, width = design(spark, base_dir)
+def lbfgs_weights(data: DataFrame, width: int, lam: float = COMPARED_LAMBDA) -> list[float]:
+    """The converged weights, intercept first, over the training rows of a
+    design matrix of ``width`` columns."""
     train = (data.where(F.col("split") == "train")
              .select(array_to_vector(F.slice("features", 2, width - 1)).alias("x"), "label"))
     n = train.count()
     model = LogisticRegression(featuresCol="x", labelCol="label", regParam=lam / n,
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
                                maxIter=10000, tol=1e-12).fit(train)
-    coefficients = [model.intercept] + [float(v) for v in model.coefficients.toArray()]
+    return [model.intercept] + [float(v) for v in model.coefficients.toArray()]
+
+
+def logit_lbfgs_fit(spark: SparkSession, base_dir: str, lam: float = COMPARED_LAMBDA) -> DataFrame:
+    """Converged L2 fit with a free intercept, by Spark ML's L-BFGS solver.
+
+    Spark minimises mean loss + regParam/2 |w|^2, so regParam = lambda / n
+    gives the optimum of the summed loss + lambda/2 |w|^2."""
+    coefficients = lbfgs_weights(*design(spark, base_dir), lam)
     rows = [(j, float(v)) for j, v in enumerate(coefficients)]
     return spark.createDataFrame(rows, "feature_index int, weight double")

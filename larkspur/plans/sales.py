@@ -150,6 +150,27 @@ FROM all_reasons a LEFT JOIN reasons r ON a.reason = r.reason
 GROUP BY a.reason
 """
 
+SALES_DOUBLE_COUNT_AUDIT_SQL = f"""
+WITH source AS (
+  SELECT year, month, COUNT(*) AS n, SUM(CAST(price AS DECIMAL(18,2))) AS total
+  FROM ({SALES_FACT_SQL}) f GROUP BY 1, 2),
+current_orders AS (
+  SELECT DISTINCT order_id, customer_id, order_purchase_timestamp FROM purchases
+  QUALIFY rank() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1),
+once AS (
+  SELECT year(p.order_purchase_timestamp) AS year, month(p.order_purchase_timestamp) AS month,
+         COUNT(*) AS n, SUM(CAST(l.price AS DECIMAL(18,2))) AS total
+  FROM current_orders p
+  JOIN (SELECT DISTINCT customer_id FROM buyers) b USING (customer_id)
+  JOIN (SELECT DISTINCT order_id, order_item_id, product_id, price FROM order_lines) l USING (order_id)
+  JOIN products USING (product_id) JOIN category_names USING (product_category_name)
+  GROUP BY 1, 2)
+SELECT CAST(s.year AS INTEGER) AS year, CAST(s.month AS INTEGER) AS month, CAST(s.n AS BIGINT) AS source_lines,
+       CAST(COALESCE(s.total, 0) AS DOUBLE) AS source_total, CAST(COALESCE(o.n, 0) AS BIGINT) AS once_lines,
+       CAST(COALESCE(o.total, 0) AS DOUBLE) AS once_total
+FROM source s LEFT JOIN once o ON s.year = o.year AND s.month = o.month
+"""
+
 # --------------------------------------------------------------- jobs ------
 
 
@@ -176,6 +197,11 @@ def sales_join_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.join_losses(read_retail(spark, base_dir))
 
 
+def sales_double_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much repeated rows and older order versions add to each month."""
+    return S.double_count_audit(read_retail(spark, base_dir))
+
+
 def sales_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct states and categories of the monthly panel."""
     return S.sales_cardinality(S.monthly_sales(read_retail(spark, base_dir)))

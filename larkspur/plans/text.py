@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.hashing import seeded_hash
 from larkspur.functions.text import DELETE_PATTERN, TOKEN_PATTERN, clean_tokens as tokens_of
+from larkspur.operators.joins import skew_safe_join
 from larkspur.operators.metrics import classification_metrics
 from larkspur.operators.naive_bayes import (DEFAULT_ALPHA, WordCountBayes, WordCountBayesModel,
                                             class_priors as priors_of, term_counts)
 from larkspur.operators.splits import approx_split, exact_split, round_half_up_share
 from larkspur.plans.sales import write_table
-from larkspur.session import fresh_path
+from larkspur.session import fresh_path, materialize
 from larkspur.sources.messages import parse_labelled, raw_label, read_inbox, read_sms_lines
 
 SPLIT_SEED = 200
@@ -202,6 +203,26 @@ NB_METRICS_SQL = _metrics_sql([DEFAULT_ALPHA], ["documents", "tokens"], "denomin
 NB_SMOOTHING_SWEEP_SQL = _metrics_sql(SWEEP_ALPHAS, ["documents"], "alpha")
 SPAM_FILTER_STUDY_SQL = _metrics_sql(STUDY_ALPHAS, ["documents"], "alpha")
 
+SPAM_REPEAT_LEAKAGE_SQL = f"""
+WITH data AS (
+  SELECT t.line_no, t.label, s.split, array_to_string(t.tokens, ' ') AS words
+  FROM ({CLEAN_TOKENS_SQL}) t JOIN ({SMS_TRAIN_TEST_SPLIT_SQL}) s USING (line_no)),
+marked AS (
+  SELECT d.label, p.prediction, d.words IN (SELECT words FROM data WHERE split = 'train') AS seen
+  FROM data d JOIN ({NB_PREDICT_SQL}) p USING (line_no)),
+counted AS (
+  SELECT g.seen, COUNT(m.seen) AS n, COUNT(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         COUNT(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         COUNT(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         COUNT(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM (VALUES (true), (false)) g(seen) LEFT JOIN marked m ON m.seen = g.seen GROUP BY g.seen),
+shares AS (
+  SELECT *, (tp + tn) / NULLIF(n, 0) AS accuracy, tp / NULLIF(tp + fp, 0) AS precision,
+         tp / NULLIF(tp + fn, 0) AS recall FROM counted)
+SELECT seen AS seen_in_training, n, tp, tn, fp, fn, accuracy, precision, recall,
+       2 * precision * recall / NULLIF(precision + recall, 0) AS fscore FROM shares
+"""
+
 INBOX_CLASSIFICATION_SQL = f"""
 SELECT msg_id, score_0, score_1, prediction
 FROM ({_scores_sql(
@@ -349,6 +370,21 @@ def nb_smoothing_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return _sweep(spark, base_dir, SWEEP_ALPHAS, ["documents"], "alpha")
 
 
+def spam_repeat_leakage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality on held-out messages whose token list also stands in the training
+    split, and on those that are new."""
+    model, data = fit(spark, base_dir)
+    data = materialize(data.withColumn("_words", F.array_join("tokens", " ")))  # tokens hold no blanks
+    test = data.where(F.col("split") == "test")
+    trained = data.where(F.col("split") == "train").select("_words").distinct().withColumn("_seen", F.lit(True))
+    marked = skew_safe_join(test.select("line_no", "_words"), trained, "_words", how="left")
+    scored = model.transform(test, ["line_no", "label"]).join(marked, "line_no").withColumn(
+        "seen_in_training", F.coalesce("_seen", F.lit(False)))
+    both = spark.range(2).select((F.col("id") == 1).alias("seen_in_training"))
+    return both.join(classification_metrics(scored, by=["seen_in_training"]), "seen_in_training", "left").fillna(
+        0, ["n", "tp", "tn", "fp", "fn"])
+
+
 def spam_filter_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole message job: parse, clean, split, fit, evaluate at the
     default smoothing and sweep 2^-5 .. 1, on both splits."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.sources.keys import content_keys
+from larkspur.sources.keys import content_keys, numbered_copies
 
 SMS_LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
@@ -45,12 +45,13 @@ def checked_line(line: Column, line_no: Column) -> Column:
                                line_no.cast("string"))))
 
 
-def parse_labelled(lines: DataFrame, line_col: str = "line", key_col: str = "line_no") -> DataFrame:
-    """``(line_no, label, text)`` from raw labelled lines."""
+def parse_labelled(lines: DataFrame, line_col: str = "line", key_col: str = "line_no",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(line_no, label, text)`` from raw labelled lines, and the columns of ``keep``."""
     line = checked_line(F.col(line_col), F.col(key_col))
     return lines.select(F.col(key_col).alias("line_no"),
                         binary_label(raw_label(line)).alias("label"),
-                        F.split(line, "\t", 3).getItem(1).alias("text"))
+                        F.split(line, "\t", 3).getItem(1).alias("text"), *keep)
 
 
 def read_sms_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,9 +62,26 @@ def read_sms_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain ``label<TAB>message`` text file as ``(line_no, line)``.
 
-    Text files carry no key, so ``line_no`` is a hash of the line and, where
-    lines repeat, of the repeat's number: the same on every cluster."""
-    return content_keys(spark.read.text(path).withColumnRenamed("value", "line"), "line_no")
+    Only a line feed ends a line; a carriage return belongs to it.  Text files
+    carry no key, so ``line_no`` is a hash of the line and, where lines repeat,
+    of the repeat's number: the same on every cluster."""
+    return content_keys(_text_lines(spark, path), "line_no")
+
+
+def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_labelled_text`, with the repeat's number (from 1) in
+    ``number`` in place of the hash."""
+    return numbered_copies(_text_lines(spark, path), "number")
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the column ``line`` as text files, each row one line; a line feed
+    within a row becomes a blank."""
+    lines.select(F.translate("line", "\n", " ")).write.text(path, lineSep="\n")
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:

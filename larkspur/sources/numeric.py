@@ -40,6 +40,14 @@ def read_numeric_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
     return content_keys(spark.read.schema(schema).options(header=False).csv(path), "row_id")
 
 
+def write_numeric_csv(table: DataFrame, path: str) -> int:
+    """Write a feature table without its key as headerless CSV files, label
+    last and nulls as empty fields; returns the number of fields."""
+    fields = feature_columns(table) + [label_column(table)]
+    table.select(*fields).write.options(header=False).csv(path)
+    return len(fields)
+
+
 def check_same_width(tables: dict[str, DataFrame]) -> int:
     """The common number of feature columns; raises ValueError otherwise."""
     widths = {name: len(feature_columns(df)) for name, df in tables.items()}

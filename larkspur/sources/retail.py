@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PURCHASES_SCHEMA = T.StructType([
@@ -73,16 +74,40 @@ class RetailTables:
     category_names: DataFrame
 
 
+# Comma-separated files that lose nothing: an empty field is null and a quoted one
+# an empty text, blanks count, quotes are doubled, only a line feed ends a record.
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ROWS_PER_FILE = 5_000_000
+# What the reader takes an empty field for; a code point that no text may hold, so
+# that quoted empty texts differ from it.
+NULL_MARK = "\uffff"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files with a header, of bounded length."""
+    df.write.options(**CSV_OPTIONS, nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a record of the CSV files spans several lines: then some line
+    holds an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path, lineSep="\n").where(quotes % 2 == 1).isEmpty()
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read one table with a fixed schema.
 
-    ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header and use the
-    double quote as quote and escape character.
+    ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header and follow
+    ``CSV_OPTIONS``.  Large files are split between tasks, unless a text of the
+    table holds a line break: then each file is read by one task.
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.options(header=True, escape='"', multiLine=True).csv(path)
+        return reader.options(**CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="",
+                              multiLine=_has_line_breaks(spark, path)).csv(path)
     return reader.format(fmt).load(path)
 
 

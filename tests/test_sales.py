@@ -21,6 +21,7 @@ SQL_CASES = [
     (P.top_categories_by_revenue, P.TOP_CATEGORIES_BY_REVENUE_SQL),
     (P.top_category_shares, P.TOP_CATEGORY_SHARES_SQL),
     (P.sales_chart_figures, P.SALES_CHART_FIGURES_SQL),
+    (P.sales_double_count_audit, P.SALES_DOUBLE_COUNT_AUDIT_SQL),
 ]
 
 
