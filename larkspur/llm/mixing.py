@@ -6,9 +6,8 @@ growing cost per repetition.  The cheapest flow of words from patterns to
 source quotas says how many words each pattern gives; then seeded documents
 are selected so that each pattern gives just that many.
 
-The driver sees one row per source and per pattern, with sums for a fixed
-number of hash buckets, never documents, except for a few that close the last
-gap of each pattern.
+The driver sees one row per source and per pattern, never documents, except
+for a few of each pattern that close its last gap.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.tables import read_table
@@ -95,45 +94,62 @@ def _class_of(size: Column) -> Column:
     return F.floor(F.log2(size)).cast("int")
 
 
-def select_documents(sized: DataFrame, wanted: dict) -> DataFrame:
-    """Add ``taken``: the words each document gives so that each pattern
-    gives ``wanted[pattern]`` words, up to less than its smallest document.
+def close_gap(gap: int, more: list[tuple[int, int]], fewer: list[tuple[int, int]]) -> dict[int, int]:
+    """Rows (size, row) to take once more (1) or once less (-1) so that the sizes
+    come near ``gap``: the best single row or exchange of two, again and again."""
+    changes: dict[int, int] = {}
+    while gap:
+        add = [(0, None)] + [r for r in more if r[1] not in changes]
+        drop = [(0, None)] + [r for r in fewer if r[1] not in changes]
+        left = np.abs(gap - np.array([r[0] for r in add])[:, None] + np.array([r[0] for r in drop])[None])
+        i, j = np.unravel_index(left.argmin(), left.shape)
+        if left[i, j] >= abs(gap):
+            break
+        gap += drop[j][0] - add[i][0]
+        changes |= {row: change for row, change in ((add[i][1], 1), (drop[j][1], -1)) if row is not None}
+    return changes
 
-    ``sized`` has doc_id, size and pattern.  Every document gives the whole
-    copies that all can give; seeded hash buckets give one copy more, and a
-    few documents of every size class fill the last bucket's gap.
+
+def select_documents(sized: DataFrame, wanted: dict) -> DataFrame:
+    """Add ``taken``: the words each document gives so that each pattern gives
+    about ``wanted[pattern]`` words.
+
+    ``sized`` is a stored table of row (a key of its own for every row), drawn (a
+    seeded hash of the document), size and pattern.  Every document gives the
+    whole copies that all can give; hash buckets give one copy more, and a few
+    documents of every size class, taken once more or once less, close the gap
+    that the last bucket leaves.
     """
     spark = sized.sparkSession
-    drawn = F.xxhash64(F.col("doc_id"), F.lit(SEED))
-    rows = sized.withColumn("_bucket", F.pmod(drawn, F.lit(BUCKETS)).cast("int"))
-    sums = rows.groupBy("pattern", "_bucket").agg(F.sum("size").alias("words")).collect()
-    by_pattern = defaultdict(lambda: np.zeros(BUCKETS, dtype=np.int64))
-    for row in sums:
-        by_pattern[tuple(row["pattern"])][row["_bucket"]] = row["words"]
-    plan = []
-    for pattern, words in by_pattern.items():
-        copies, rest = divmod(wanted.get(pattern, 0), max(int(words.sum()), 1))
-        running = np.cumsum(words)
-        edge = int(np.searchsorted(running, rest, side="right"))
-        plan.append((list(pattern), int(copies), edge, int(rest - (running[edge - 1] if edge else 0))))
+    rows = sized.withColumn("_bucket", F.pmod("drawn", F.lit(BUCKETS)).cast("int"))
+    plan = spark.createDataFrame([(list(p), words) for p, words in wanted.items()], "pattern array<string>, wanted long")
+    sums = rows.groupBy("pattern", "_bucket").agg(F.sum("size").alias("words"))
+    # A pattern has at most BUCKETS rows here.
+    own = Window.partitionBy("pattern")
+    sums = sums.join(F.broadcast(plan), "pattern").withColumn("_all", F.greatest(F.sum("words").over(own), F.lit(1)))
+    rest, running = F.col("wanted") % F.col("_all"), F.sum("words").over(own.orderBy("_bucket"))
+    edges = sums.withColumn("_fits", running <= rest).groupBy("pattern").agg(
+        F.first(F.floor(F.col("wanted") / F.col("_all")).cast("int")).alias("copies"),
+        F.coalesce(F.min(F.when(~F.col("_fits"), F.col("_bucket"))), F.lit(BUCKETS)).alias("edge"),
+        (F.first(rest) - F.coalesce(F.sum(F.when(F.col("_fits"), F.col("words"))), F.lit(0))).alias("gap"))
+    edges = [tuple(r) for r in edges.collect()]  # one row for each pattern
     planned = rows.join(F.broadcast(spark.createDataFrame(
-        plan, "pattern array<string>, copies int, edge int, gap long")), "pattern")
-    fillers = (planned.where((F.col("_bucket") >= F.col("edge")) & (F.col("size") > 0)
-                             & (F.col("size") <= F.col("gap")))
-               .groupBy("pattern", _class_of(F.col("size")), F.pmod(F.shiftright(drawn, 16), F.lit(8)))
-               .agg(F.min(F.struct(drawn, "doc_id", "size")).alias("one"))
-               .select("pattern", "one.doc_id", "one.size").collect())
-    gaps, chosen = {tuple(p): gap for p, _, _, gap in plan}, []
-    for row in sorted(fillers, key=lambda r: (-r["size"], r["doc_id"])):
-        if row["size"] <= gaps[tuple(row["pattern"])]:
-            gaps[tuple(row["pattern"])] -= row["size"]
-            chosen.append((row["doc_id"],))
-    extra = F.broadcast(spark.createDataFrame(chosen, "doc_id long").withColumn("_fills", F.lit(1)))
-    more = F.when(F.col("_bucket") < F.col("edge"), 1).otherwise(F.coalesce("_fills", F.lit(0)))
-    return (planned.join(extra, "doc_id", "left")
-            .withColumn("taken", (F.col("size") * (F.col("copies") + more)).cast("long"))
-            .withColumn("copies", F.col("copies") + more)
-            .drop("_bucket", "_fills", "edge", "gap"))
+        edges, "pattern array<string>, copies int, edge int, gap long")), "pattern").withColumn(
+        "_more", (F.col("_bucket") < F.col("edge")).cast("int"))
+    few = (planned.where("size > 0").groupBy(
+        "pattern", "_more", _class_of(F.col("size")), F.pmod(F.shiftright("drawn", 16), F.lit(8)))
+        .agg(F.min(F.struct("drawn", "size", "row")).alias("one"))
+        .select("pattern", "_more", "one.size", "one.row", "one.drawn").collect())
+    candidates = defaultdict(list)
+    for r in sorted(few, key=lambda r: (r["size"], r["drawn"])):
+        candidates[tuple(r["pattern"]), r["_more"]].append((r["size"], r["row"]))
+    changes = [change for pattern, _, _, gap in edges
+               for change in close_gap(gap, candidates[tuple(pattern), 0], candidates[tuple(pattern), 1]).items()]
+    changed = F.broadcast(spark.createDataFrame(changes, "row long, _change int"))
+    copies = F.col("copies") + F.col("_more") + F.coalesce("_change", F.lit(0))
+    return (planned.join(changed, "row", "left").withColumn("copies", copies)
+            .withColumn("taken", (F.col("size") * F.col("copies")).cast("long"))
+            .drop("row", "drawn", "_bucket", "_more", "_change", "edge", "gap"))
 
 
 def mix(documents: DataFrame) -> DataFrame:
@@ -142,15 +158,18 @@ def mix(documents: DataFrame) -> DataFrame:
 
     Sources in order of their names (by code point, null last) weigh 3, 1, 2,
     3, ... and share half again as many words as there are.  Null texts have
-    no words.  A document belongs to its one source; :func:`cheapest_flow`
-    and :func:`select_documents` take documents of several.
+    no words.  Documents without an id, or with one that others share, are told
+    apart by their texts; repeated rows count as often as they are there.  A
+    document belongs to its one source; :func:`cheapest_flow` and
+    :func:`select_documents` take documents of several.
     """
     spark = documents.sparkSession
     path = fresh_path(spark, "sizes")
     # A name can't hold the null source, so patterns mark names with "=".
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
     documents.select(
-        F.col("doc_id").cast("long"), F.array(source).alias("pattern"),
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+        F.xxhash64("doc_id", "text", F.lit(SEED)).alias("drawn"), F.array(source).alias("pattern"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).write.parquet(path)
     sized = spark.read.parquet(path)

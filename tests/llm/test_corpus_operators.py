@@ -175,6 +175,30 @@ def test_mix_meets_the_targets_and_repeats_itself(documents, rows):
     assert all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in got)
 
 
+def test_gaps_close_as_near_as_an_exhaustive_search_gets():
+    rng = random.Random(5)
+    for _ in range(200):
+        sizes = [(rng.randint(1, 60), row) for row in range(8)]
+        gap, changes = rng.randint(0, 60), None
+        changes = mixing.close_gap(gap, sizes[:4], sizes[4:])
+        assert all((change == 1) == (row < 4) for row, change in changes.items())
+        left = abs(gap - sum(sizes[row][0] * change for row, change in changes.items()))
+        near = min(abs(gap - a + b) for a in [0, *(s for s, _ in sizes[:4])] for b in [0, *(s for s, _ in sizes[4:])])
+        best = min(abs(gap - sum(s for s, r in sizes[:4] if bits >> r & 1) + sum(s for s, r in sizes[4:] if bits >> r & 1))
+                   for bits in range(256))
+        assert best <= left <= near
+
+
+def test_mix_tells_documents_with_missing_and_shared_ids_apart(spark):
+    rows = [(i % 3 or None, " ".join(["w"] * (i % 11 + 1)) + f" {i}", "ab"[i % 2]) for i in range(600)]
+    rows += [rows[0]] * 5
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in got)
+    for size in {r["source_size"] for r in got}:
+        own = [r for r in got if r["source_size"] == size]
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+
+
 def test_cheapest_flow_prefers_first_copies_in_overlapping_sources():
     flow = mixing.cheapest_flow({"a": 100, "ab": 100, "b": 10}, {"a": "a", "ab": "ab", "b": "b"},
                                 {"a": 120, "b": 90})
