@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     """Bring the sources to their target weights: a document appears as often
     as the mix takes it, which may be never or twice."""
     rows = with_row_key(docs)
-    copies = mixing.mix(rows.select(F.col(ROW_KEY).alias("doc_id"), "text", "source")).where(
-        F.col("copies") > 0).select(F.col("doc_id").alias(ROW_KEY), "copies").distinct()
+    copies = (mixing.mix(rows.select(F.col(ROW_KEY).alias("doc_id"), "text", "source"))
+              .groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.max("copies").alias("copies")).where("copies > 0"))
     return (rows.join(copies, ROW_KEY)
             .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(docs.columns))
