@@ -214,7 +214,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _block_key(partition: int, nth: int) -> int:
-    return (partition << 24) + nth
+    """A number for the block; with 24 more bits for a word it fits into 63 for
+    16 million partitions of 32,768 blocks each."""
+    return (partition << 15) + nth
 
 
 def _pack(slots: np.ndarray) -> bytes:
