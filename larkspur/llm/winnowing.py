@@ -23,6 +23,7 @@ from larkspur.llm.arrays import distinct, gather_spans, text_chunks
 from larkspur.llm.tables import read_table
 
 GRAM, WINDOW = 16, 50
+NO_ID = -(1 << 63)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -126,10 +127,11 @@ def with_next(documents: DataFrame, partitions: int) -> DataFrame:
     Ranges are (cut[i-1], cut[i]].  The first document of a range is its cut,
     so it also goes, marked ``guest``, to the end of the range above.  Only
     the cuts, one number for each partition, pass through the driver.
-    Documents without an id take no part.
+    Documents that share an id follow each other by their texts, and those
+    without one come last, under ``NO_ID``.
     """
-    ids = documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    ids = documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     shares = [(i + 1) / partitions for i in range(partitions - 1)]
     found = ids.agg(F.max("doc_id").alias("top"), F.percentile_approx(
         "doc_id", shares or [0.5], 100 * partitions).alias("cuts")).first()
@@ -153,7 +155,7 @@ def edited_fingerprints(documents: DataFrame, partitions: int) -> DataFrame:
     replaced by as many from the start of the next document in descending
     order of doc_id.  ``near_edited`` and ``near_next`` are the likeness of the
     document's fingerprint to those of the copy and of the next document.
-    Null texts count as empty.
+    Null texts count as empty; documents without an id come last in that order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +169,8 @@ def edited_fingerprints(documents: DataFrame, partitions: int) -> DataFrame:
 
     return with_next(documents, partitions).select("doc_id", "text", "guest").mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-             "edited_fingerprint string, near_edited double, near_next double")
+             "edited_fingerprint string, near_edited double, near_next double").withColumn(
+        "doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _compare(ids: pa.Array, texts: pa.Array, guests: np.ndarray) -> Iterator[pa.RecordBatch]:
