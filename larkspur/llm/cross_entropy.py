@@ -21,6 +21,7 @@ the whole corpus.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -69,9 +70,14 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _blocks(documents: DataFrame, targets: DataFrame) -> DataFrame:
-    """Store all documents as blocks: doc_ids, whether each is a target, its
-    number of words, the hashes of the block's different words and the edge,
-    ascending, and the texts end to end as numbers into these."""
+    """Store all documents as blocks: doc_ids, the number of words of each, the
+    hashes of the block's different words and the edge, ascending, the texts end
+    to end as numbers into these, and the places of the target documents.
+
+    Blocks are stored in buckets by their number, so that later joins bring
+    what belongs to a block to it and leave the blocks where they are.  Only ids
+    are moved to find the targets.
+    """
     spark = documents.sparkSession
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +87,7 @@ def _blocks(documents: DataFrame, targets: DataFrame) -> DataFrame:
                 rows = batch.slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([words.hashes[a:b].tobytes() for a, b in zip(
-                        words.bounds[:-1], words.bounds[1:])], pa.binary()), rows.column(2)],
-                    ["doc_id", "words", "target"])
+                        words.bounds[:-1], words.bounds[1:])], pa.binary())], ["doc_id", "words"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -111,23 +116,22 @@ def _blocks(documents: DataFrame, targets: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_pydict({
             "block": pa.array([key], pa.int64()),
             "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
-            "target": pa.array([rows["target"].to_pylist()], pa.list_(pa.bool_())),
             "sizes": pa.array([[len(w) // 8 for w in words]], pa.list_(pa.int32())),
             "hashes": pa.array([hashes.view(np.int64)], pa.list_(pa.int64())),
             "words": pa.array([_pack(numbers[1:])], pa.binary())})
 
-    # Documents without an id match no target; a hash of the text spreads them out.
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
-        "key", F.coalesce("doc_id", F.xxhash64("text")))
-    marks = targets.select(F.col("doc_id").cast("long").alias("key")).where("key is not null").distinct().withColumn(
-        "target", F.lit(True))
-    path = fresh_path(spark, "word-numbers")
-    stored = (rows.join(marks, "key", "left").select(
-        "doc_id", "text", (F.coalesce("target", F.lit(False)) & F.col("doc_id").isNotNull()).alias("target"))
-        .mapInArrow(gather, "block long, doc_ids array<long>, target array<boolean>, sizes array<int>, "
-                            "hashes array<long>, words binary"))
-    stored.write.parquet(path)
-    return spark.read.parquet(path)
+    name, buckets = f"word_numbers_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+     .mapInArrow(gather, "block long, doc_ids array<long>, sizes array<int>, hashes array<long>, words binary")
+     .write.bucketBy(buckets, "block").option("path", fresh_path(spark, "word-numbers")).saveAsTable(name))
+    stored = spark.table(name)
+    wanted = targets.select(F.col("doc_id").cast("long")).distinct()
+    marks = (stored.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted, "doc_id")
+             .groupBy("block").agg(F.collect_list("place").alias("targets")))
+    path = fresh_path(spark, "targets")
+    marks.write.parquet(path)
+    return stored.join(spark.read.parquet(path).hint("merge"), "block", "left").withColumn(
+        "targets", F.coalesce("targets", F.array().cast("array<int>")))
 
 
 @dataclass
@@ -181,16 +185,18 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pairs(row: pa.Table) -> Pairs:
-    return Pairs.of(_column(row, "hashes").view(np.uint64), row["words"][0].as_py(),
-                    _column(row, "sizes").astype(np.int64), _column(row, "target"))
+    sizes = _column(row, "sizes").astype(np.int64)
+    target = np.zeros(len(sizes), dtype=bool)
+    target[_column(row, "targets")] = True
+    return Pairs.of(_column(row, "hashes").view(np.uint64), row["words"][0].as_py(), sizes, target)
 
 
 def _totals(blocks: DataFrame) -> tuple[int, int, int]:
     """Number of word pairs in all and in target documents, and of different
     words, the edge included."""
-    ends = F.col("sizes").cast("long") + 1
-    everywhere, target = blocks.select(F.inline(F.arrays_zip("sizes", "target"))).agg(
-        F.sum(ends), F.sum(F.when(F.col("target"), ends))).first()
+    words = lambda sizes: F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size + 1)
+    everywhere, target = blocks.agg(F.sum(words("sizes")), F.sum(words(F.transform(
+        "targets", lambda place: F.get("sizes", place))))).first()
     return everywhere or 0, target or 0, blocks.select(F.explode("hashes")).distinct().count()
 
 
@@ -269,7 +275,7 @@ def score_documents(documents: DataFrame, targets: DataFrame) -> DataFrame:
                          "n_words": sizes - 1, "target_loss": result[0], "background_loss": result[1],
                          "score": result[0] - result[1]})
 
-    answers = (blocks.select("block", "hashes", "words", "sizes", "target")
+    answers = (blocks.select("block", "hashes", "words", "sizes", "targets")
                .mapInArrow(ask, "part long, block long, keys binary, everywhere binary, target binary")
                .groupBy("part").applyInArrow(add, "block long, part long, everywhere binary, target binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -122,6 +122,31 @@ def test_tokens_equal_the_tokenizers_library(documents, rows):
         assert got[doc]["ids_sha256"] == hashlib.sha256(np.array(expected, "<u4").tobytes()).hexdigest()
 
 
+def test_block_numbers_fit_for_very_many_partitions():
+    last = bpe._block_key((1 << 24) - 1, (1 << 15) - 1)
+    assert (last << 24) + (1 << 24) - 1 == (1 << 63) - 1
+    assert bpe._block_key(40_000, 0) > bpe._block_key(39_999, (1 << 15) - 1)
+
+
+def test_similarity_of_documents_with_missing_and_shared_ids(spark):
+    text = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnop", k=60))
+    rows = [(None, text(1)), (7, text(1) + " z"), (7, text(2)), (7, text(3)), (9, text(3) + " z"), (None, text(4)),
+            (None, text(4) + " z"), (4, text(2) + " z"), (5, None), (None, "")] + [(8, text(5))] * 3
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted(((r["doc_id"], r["component_id"]) for r in got), key=str)
+    assert found == sorted([(None, 7), (7, 7), (7, 4), (4, 4), (7, 7), (9, 7), (None, None), (None, None), (5, 5),
+                            (None, None)] + [(8, 8)] * 3, key=str)
+
+
+def test_documents_without_an_id_come_last_among_fingerprints(spark):
+    rows = [(2, "second text"), (1, "first text"), (None, "b no id"), (None, "a no id"), (2, "another second")]
+    got = winnowing.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    order = ["another second", "second text", "first text", "a no id", "b no id"]
+    edited = [a[:len(a) - len(a) // 2] + b[:len(a) // 2] for a, b in zip(order, order[1:] + order[:1])]
+    assert sorted(r["edited_sha256"] for r in got) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in edited)
+    assert sum(r["doc_id"] is None for r in got) == 2
+
+
 def test_words_split_as_the_tokenizers_library_splits():
     splitter = Tokenizer.from_file(bpe.tokenizer_path()).pre_tokenizer
     rng = random.Random(3)
