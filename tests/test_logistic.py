@@ -80,6 +80,39 @@ def test_full_fit_stops_at_cap(spark, sf_tiny):
     np.testing.assert_allclose([r["weight"] for r in out], w, rtol=1e-7, atol=1e-10)
 
 
+def accuracies(history, pdf, split):
+    own = pdf[pdf.split == split]
+    X, y = np.array(own.features.tolist()), own.label.to_numpy() == 1
+    return [np.mean(((X @ w) >= 0) == y) for w in history]
+
+
+def test_l2_fit_and_study_follow_the_steps(spark, sf_tiny):
+    _, _, X, y, pdf = _local(spark, sf_tiny)
+    got = P.logit_l2_fit(spark, sf_tiny).orderBy("feature_index").collect()
+    w, hist = numpy_ascent(X, y, 1e-3, 2.0 ** -4, 1000)
+    assert {r["iterations"] for r in got} == {len(hist)}
+    np.testing.assert_allclose([r["weight"] for r in got], w, rtol=1e-6, atol=1e-9)
+    study = {(r["lambda"], r["split"]): r for r in P.logistic_l2_study(spark, sf_tiny).collect()}
+    assert {lam for lam, _ in study} == {0.0, *(2.0 ** k for k in range(-8, 3, 2))} and len(study) == 14
+    for split in ("train", "test"):
+        assert study[2.0 ** -4, split]["accuracy"] == pytest.approx(accuracies([w], pdf, split)[0])
+
+
+def test_traces_hold_the_accuracy_after_every_step(spark, sf_tiny):
+    _, _, X, y, pdf = _local(spark, sf_tiny)
+    _, hist = numpy_ascent(X, y, 1e-4, 0.0, 1000)
+    trace = P.logit_trace(spark, sf_tiny).toPandas()
+    study = P.logistic_rate_study(spark, sf_tiny).toPandas()
+    assert set(study.rate) == {1.0, 1e-2, 1e-4, 1e-6}
+    for split in ("train", "test"):
+        expected = accuracies(hist, pdf, split)
+        for rows in (trace, study[study.rate == 1e-4]):
+            own = rows[rows.split == split].sort_values("iteration")
+            assert own.iteration.tolist() == list(range(1, len(hist) + 1))
+            # Rounding may move a row that stands on the boundary.
+            np.testing.assert_allclose(own.accuracy, expected, atol=1.5 / (pdf.split == split).sum())
+
+
 def test_predict_has_no_nan_and_matches_sign(spark, sf_tiny):
     pred = P.logit_predict(spark, sf_tiny)
     bad = pred.where(F.isnan("p") | ((F.col("z") >= 0) != (F.col("prediction") == 1))).count()
