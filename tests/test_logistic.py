@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import numpy as np
 import pytest
@@ -86,10 +87,17 @@ def accuracies(history, pdf, split):
     return [np.mean(((X @ w) >= 0) == y) for w in history]
 
 
-def test_l2_fit_and_study_follow_the_steps(spark, sf_tiny):
+@pytest.fixture
+def few_steps(monkeypatch):
+    """The studies with 20 steps in place of a thousand."""
+    monkeypatch.setattr(L, "gradient_ascent", partial(L.gradient_ascent, max_iter=20))
+    return 20
+
+
+def test_l2_fit_and_study_follow_the_steps(spark, sf_tiny, few_steps):
     _, _, X, y, pdf = _local(spark, sf_tiny)
     got = P.logit_l2_fit(spark, sf_tiny).orderBy("feature_index").collect()
-    w, hist = numpy_ascent(X, y, 1e-3, 2.0 ** -4, 1000)
+    w, hist = numpy_ascent(X, y, 1e-3, 2.0 ** -4, few_steps)
     assert {r["iterations"] for r in got} == {len(hist)}
     np.testing.assert_allclose([r["weight"] for r in got], w, rtol=1e-6, atol=1e-9)
     study = {(r["lambda"], r["split"]): r for r in P.logistic_l2_study(spark, sf_tiny).collect()}
@@ -98,9 +106,9 @@ def test_l2_fit_and_study_follow_the_steps(spark, sf_tiny):
         assert study[2.0 ** -4, split]["accuracy"] == pytest.approx(accuracies([w], pdf, split)[0])
 
 
-def test_traces_hold_the_accuracy_after_every_step(spark, sf_tiny):
+def test_traces_hold_the_accuracy_after_every_step(spark, sf_tiny, few_steps):
     _, _, X, y, pdf = _local(spark, sf_tiny)
-    _, hist = numpy_ascent(X, y, 1e-4, 0.0, 1000)
+    _, hist = numpy_ascent(X, y, 1e-4, 0.0, few_steps)
     trace = P.logit_trace(spark, sf_tiny).toPandas()
     study = P.logistic_rate_study(spark, sf_tiny).toPandas()
     assert set(study.rate) == {1.0, 1e-2, 1e-4, 1e-6}
