@@ -244,9 +244,9 @@ def test_shards_are_stable_weighted_and_gapless(spark):
     assert all(r["grown_shard"] in (r["shard"], 3) for r in got) and {r["size"] for r in got} == {18}
 
 
-@pytest.mark.parametrize("query_rows", [vectors.QUERY_ROWS, 4])
-def test_neighbours_are_nearly_those_of_brute_force(spark, monkeypatch, query_rows):
-    monkeypatch.setattr(vectors, "QUERY_ROWS", query_rows)  # 4 deals the queries out in several blocks
+@pytest.mark.parametrize("part_rows", [vectors.PART_ROWS, 8])
+def test_neighbours_are_nearly_those_of_brute_force(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(vectors, "PART_ROWS", part_rows)  # 8 deals every list out in several parts
     rng = np.random.default_rng(4)
     made = rng.normal(size=(1500, 16))
     made[700:1000] = made[700]  # a vector that repeats very often
@@ -264,6 +264,20 @@ def test_neighbours_are_nearly_those_of_brute_force(spark, monkeypatch, query_ro
     assert hits >= 0.9 * 150 and len(got) == 150
 
 
+def test_repeated_vectors_count_once_and_shared_ids_stay_apart(spark):
+    rng = np.random.default_rng(6)
+    made = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 40)))]
+    made.append((0, rng.normal(size=40).tolist()))  # another vector with the id of the query
+    table = spark.createDataFrame(made * 3 + made[:1] * 500, "vec_id long, embedding array<double>").repartition(7)
+    got = vectors.nearest_vectors(table).collect()
+    wanted = []
+    for query, vector in (made[0], made[-1]):
+        far = sorted((float(np.linalg.norm(np.subtract(v, vector))), i) for i, v in made if i != query)
+        wanted += [(query, rank, i, pytest.approx(score)) for rank, (score, i) in enumerate(far[:10], 1)]
+    order = lambda rows: sorted(rows, key=lambda row: (row[1], row[2]))
+    assert order(map(tuple, got)) == order(wanted)
+
+
 def labelled(seed: int, count: int, bad: str) -> list[tuple[str, int]]:
     """Invented texts; those of class 1 hold an inflected form of ``bad``."""
     rng = random.Random(seed)
