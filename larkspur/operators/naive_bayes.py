@@ -118,11 +118,7 @@ class WordCountBayesModel:
         without tokens are kept and decided by the priors."""
         alphas = alphas or [self.alpha]
         denominators = denominators or [self.denominator]
-        # Documents are shuffled once, by key, before their tokens are spread
-        # out; both groupings below then stay within their partitions.
-        occurrences = (docs.select(*keys, tokens).repartition(*keys)
-                       .select(*keys, F.explode_outer(tokens).alias("token"))
-                       .groupBy(*keys, "token").agg(F.count("token").alias("_tf")))
+        occurrences = occurrences_of(docs, keys, tokens)
         # Logarithms are taken once per word of the vocabulary.
         terms = {f"_t{c}_{i}": (F.log(F.col(f"n{c}") + a), math.log(a))
                  for i, a in enumerate(alphas) for c in (0, 1)}
@@ -150,12 +146,58 @@ class WordCountBayesModel:
             scored = scored.drop("alpha", "denominator")
         return scored
 
+    def evidence(self, docs: DataFrame, keys: list[str], tokens: str = "tokens") -> DataFrame:
+        """``keys``, ``token``, ``occurrences`` and ``contribution`` for every
+        document and word of it: how much the word, all its occurrences
+        together, speaks for class 1 against class 0."""
+        d0, d1 = self.log_denominators(self.alpha, self.denominator)
+        ratio = F.log(F.col("n1") + self.alpha) - F.log(F.col("n0") + self.alpha)
+        weights = self.counts.select("token", ratio.alias("_ratio"))
+        words = occurrences_of(docs, keys, tokens).where(F.col("token").isNotNull())
+        weight = F.coalesce("_ratio", F.lit(0.0)) + (d0 - d1)
+        return skew_safe_join(words, weights, "token", how="left").select(
+            *keys, "token", F.col("_tf").alias("occurrences"), (F.col("_tf") * weight).alias("contribution"))
+
+
+def occurrences_of(docs: DataFrame, keys: list[str], tokens: str = "tokens") -> DataFrame:
+    """``keys``, ``token`` and its count ``_tf`` per document; a document without
+    tokens keeps one row with a null token.
+
+    Documents are shuffled once, by key, before their tokens are spread out;
+    this grouping and a later one by key stay within their partitions."""
+    return (docs.select(*keys, tokens).repartition(*keys)
+            .select(*keys, F.explode_outer(tokens).alias("token"))
+            .groupBy(*keys, "token").agg(F.count("token").alias("_tf")))
+
 
 def predict_from_scores(score_0: Column, score_1: Column) -> Column:
     """Class 0 when its log score is strictly larger, else class 1."""
     return F.when(score_0 > score_1, F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
+def score_without_itself(docs: DataFrame, keys: list[str], label: str = "label", tokens: str = "tokens",
+                         alpha: float = DEFAULT_ALPHA, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """Score every labelled document by the model of all others: ``keys``, the
+    label, ``score_0``, ``score_1`` and ``prediction``.
+
+    One model is fitted over all documents; each document's own tokens and its
+    place among the priors are then taken off its class.  Each class needs two
+    documents."""
+    model = WordCountBayes(alpha=alpha, vocab_size=vocab_size).fit(docs, label, tokens)
+    if min(model.n_docs) < 2:
+        raise ValueError(f"cannot leave a document out: a class has only one of {sum(model.n_docs)} documents")
+    joined = skew_safe_join(occurrences_of(docs, [*keys, label], tokens), model.counts, "token", how="left")
+    own = [(F.col(label) == c).cast("long") for c in (0, 1)]
+    sums = joined.groupBy(*keys, label).agg(F.sum("_tf").alias("_len"), *[
+        F.sum(F.when(F.col("_tf") > 0, F.col("_tf") * F.log(F.col(f"n{c}") - own[c] * F.col("_tf") + alpha))
+              .otherwise(0.0)).alias(f"_s{c}") for c in (0, 1)])
+    others = [F.lit(model.n_docs[c]) - own[c] for c in (0, 1)]
+    scores = [(F.log(others[c] / (sum(model.n_docs) - 1)) + F.col(f"_s{c}")
+               - F.col("_len") * F.log(others[c] + vocab_size * alpha)).alias(f"score_{c}") for c in (0, 1)]
+    return sums.select(*keys, label, *scores).withColumn(
+        "prediction", predict_from_scores(F.col("score_0"), F.col("score_1")))
+
+
 @dataclass
 class WordCountBayes:
     """Estimator for :class:`WordCountBayesModel`."""

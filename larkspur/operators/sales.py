@@ -216,6 +216,37 @@ def join_losses(t: RetailTables) -> DataFrame:
                     F.coalesce("price_total", F.lit(0)).cast("double").alias("price_total")))
 
 
+def late_arrivals(t: RetailTables) -> DataFrame:
+    """``year, month, lag, lines, total, known_total, known_share``: the rows of
+    the item-level fact by the number of months between the purchase and the
+    arrival of the last record they need, an order version or an order line.
+
+    As in :func:`double_count_audit`, both sides are counted for each order
+    before they meet."""
+    index = lambda day: F.year(day) * 12 + F.month(day)
+    orders = (t.purchases.select(
+        "order_id", "customer_id", F.year("order_purchase_timestamp").alias("year"),
+        F.month("order_purchase_timestamp").alias("month"), index("ingested_at").alias("_ordered"))
+        .join(t.buyers.groupBy("customer_id").agg(F.count("*").alias("_buyers")), "customer_id")
+        .groupBy("order_id", "year", "month", "_ordered").agg(F.sum("_buyers").alias("_times")))
+    lines = skew_safe_join(
+        t.order_lines.select("order_id", "product_id", cents("price").alias("_price"),
+                             index("ingested_at").alias("_listed")),
+        product_categories(t).select("product_id"), "product_id", dim_bytes=product_categories_bytes(t))
+    lines = lines.groupBy("order_id", "_listed").agg(F.count("*").alias("_lines"), F.sum("_price").alias("_amount"))
+
+    lag = F.greatest("_ordered", "_listed") - (F.col("year") * 12 + F.col("month"))
+    by_lag = orders.join(lines, "order_id").groupBy(
+        "year", "month", F.greatest(lag, F.lit(0)).cast("int").alias("lag")).agg(
+        F.sum(F.col("_times") * F.col("_lines")).alias("lines"),
+        F.coalesce(F.sum((F.col("_times") * F.col("_amount")).cast(MONEY)), F.lit(0)).alias("total"))
+    month = Window.partitionBy("year", "month")
+    known = F.sum("total").over(month.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+    return by_lag.select(
+        "year", "month", "lag", "lines", F.col("total").cast("double").alias("total"), known.alias("known_total"),
+        F.try_divide(known, F.sum("total").over(month).cast("double")).alias("known_share"))
+
+
 def double_count_audit(t: RetailTables) -> DataFrame:
     """``year, month, source_lines, source_total, once_lines, once_total``: the
     size of the item-level fact, and what is left of it when each order counts

@@ -347,6 +347,31 @@ def next_month_sales(spark: SparkSession, base_dir: str) -> DataFrame:
         *S.PANEL_KEYS, F.col("prediction").alias("predicted_sales"))
 
 
+def sales_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the forest in every month that has a year behind it, grown on
+    earlier months only, beside those of repeating last year's figures."""
+    index = F.col("year") * 12 + F.col("month")
+    panel = materialize(PN.encode_panel(materialize(S.monthly_sales(read_retail(spark, base_dir)))))
+    panel = panel.withColumn("rid", F.xxhash64(*S.PANEL_KEYS)).withColumn("fold", index)
+    sizes = {r["fold"]: r["count"] for r in panel.groupBy("fold").count().collect()}  # one row a month
+    tested = [month for month in sorted(sizes) if month >= min(sizes) + 12]
+    outputs = EN.backtest_forests(spark, _share(panel), tested, FINAL["forest"])
+
+    last_year = panel.select((F.col("year") + 1).alias("year"), "month", S.STATE, S.CATEGORY,
+                             F.col(LABEL).alias("_last_year"))
+    scored = materialize(panel.join(outputs, ["fold", "rid"]).join(last_year, S.PANEL_KEYS, "left")
+                         .fillna(0.0, ["_last_year"]))
+    months = ["year", "month"]
+    forest = regression_metrics(scored, LABEL, "prediction", by=months)
+    repeated = regression_metrics(scored, LABEL, "_last_year", by=months).select(
+        *months, F.col("mae").alias("last_year_mae"), F.col("rmse").alias("last_year_rmse"))
+    earlier = [((month - 1) // 12, (month - 1) % 12 + 1, sum(n for other, n in sizes.items() if other < month))
+               for month in tested]
+    return (spark.createDataFrame(earlier, "year int, month int, train_rows long").join(forest, months)
+            .join(repeated, months)
+            .select(*months, "train_rows", "n", "mae", "rmse", "r2", "last_year_mae", "last_year_rmse"))
+
+
 def sales_regression_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole sales modelling job: tune the three regressors by 30-fold
     validation, refit each at its typed-in final setting, save, and compare on

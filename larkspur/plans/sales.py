@@ -171,6 +171,26 @@ SELECT CAST(s.year AS INTEGER) AS year, CAST(s.month AS INTEGER) AS month, CAST(
 FROM source s LEFT JOIN once o ON s.year = o.year AND s.month = o.month
 """
 
+SALES_LATE_ARRIVALS_SQL = """
+WITH fact AS (
+  SELECT p.order_purchase_timestamp AS bought, greatest(p.ingested_at, l.ingested_at) AS arrived,
+         CAST(l.price AS DECIMAL(18,2)) AS price
+  FROM purchases p JOIN buyers b USING (customer_id) JOIN order_lines l USING (order_id)
+  JOIN products USING (product_id) JOIN category_names USING (product_category_name)),
+lagged AS (
+  SELECT year(bought) AS year, month(bought) AS month, COUNT(*) AS lines, COALESCE(SUM(price), 0) AS total,
+         greatest(0, date_diff('month', bought, arrived)) AS lag
+  FROM fact GROUP BY ALL),
+known AS (
+  SELECT *, SUM(total) OVER (PARTITION BY year, month ORDER BY lag) AS known_total,
+         SUM(total) OVER (PARTITION BY year, month) AS month_total
+  FROM lagged)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(lag AS INTEGER) AS lag, lines,
+       CAST(total AS DOUBLE) AS total, CAST(known_total AS DOUBLE) AS known_total,
+       CAST(known_total AS DOUBLE) / NULLIF(CAST(month_total AS DOUBLE), 0) AS known_share
+FROM known
+"""
+
 # --------------------------------------------------------------- jobs ------
 
 
@@ -202,6 +222,12 @@ def sales_double_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.double_count_audit(read_retail(spark, base_dir))
 
 
+def sales_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each month's sales is known when the month closes, and how
+    much late exports add in the months after."""
+    return S.late_arrivals(read_retail(spark, base_dir))
+
+
 def sales_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct states and categories of the monthly panel."""
     return S.sales_cardinality(S.monthly_sales(read_retail(spark, base_dir)))

@@ -391,11 +391,12 @@ def spam_filter_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return _sweep(spark, base_dir, STUDY_ALPHAS, ["documents"], "alpha")
 
 
-def inbox_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct inbox message with its tokens (null body = empty)."""
+def inbox_tokens(spark: SparkSession, base_dir: str, *keep: str) -> DataFrame:
+    """One row per distinct inbox message with its tokens (null body = empty)
+    and the columns of ``keep``."""
     inbox = read_inbox(spark, f"{base_dir.rstrip('/')}/inbox_messages.parquet")
-    return (inbox.select("msg_id", "body").dropDuplicates(["msg_id"])
-            .select("msg_id", tokens_of(F.col("body")).alias("tokens")))
+    return (inbox.select("msg_id", "body", *keep).dropDuplicates(["msg_id"])
+            .select("msg_id", *keep, tokens_of(F.col("body")).alias("tokens")))
 
 
 def inbox_classification(spark: SparkSession, base_dir: str) -> DataFrame:

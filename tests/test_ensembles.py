@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import boosting, ensembles, tree_batch
 from larkspur.plans import regression
+from larkspur.plans.sales import MONTHLY_SALES_SQL
 from oracle import duckdb_over
 
 
@@ -188,3 +189,36 @@ def test_next_month_has_every_pair_once(spark, data_root, tables):
     pairs = sorted((r["customer_state"], r["product_category_name_english"]) for r in got)
     assert pairs == sorted(set(zip(panel.customer_state, panel.product_category_name_english)))
     assert all(panel.monthly_sales.min() <= r["predicted_sales"] <= panel.monthly_sales.max() for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backtest_looks_at_earlier_months_only(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    con = duckdb_over(base)
+    con.execute(f"CREATE TABLE panel AS SELECT *, year * 12 + month AS i FROM ({MONTHLY_SALES_SQL}) p")
+    expected = con.execute("""
+        SELECT a.year, a.month, (SELECT COUNT(*) FROM panel e WHERE e.i < a.i) AS train_rows, COUNT(*) AS n,
+               AVG(abs(a.monthly_sales - COALESCE(b.monthly_sales, 0))) AS mae,
+               sqrt(AVG((a.monthly_sales - COALESCE(b.monthly_sales, 0)) ** 2)) AS rmse
+        FROM panel a LEFT JOIN panel b ON b.i = a.i - 12 AND a.customer_state = b.customer_state
+             AND a.product_category_name_english = b.product_category_name_english
+        WHERE a.i >= (SELECT MIN(i) + 12 FROM panel) GROUP BY a.year, a.month, a.i ORDER BY a.i""").fetchall()
+    got = sorted(regression.sales_forecast_backtest(spark, base).collect())
+    assert expected and [tuple(r)[:4] for r in got] == [r[:4] for r in expected]
+    for r, e in zip(got, expected):
+        assert (r["last_year_mae"], r["last_year_rmse"]) == (pytest.approx(e[4]), pytest.approx(e[5]))
+        assert 0 <= r["mae"] <= r["rmse"] + 1e-9
+
+
+def test_backtest_forest_equals_one_grown_on_the_earlier_rows(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, i // 20, float(rng.integers(9)), float(rng.normal())) for i in range(80)]
+    table = lambda some: ensembles.share_table(
+        spark.createDataFrame(some, "rid long, fold int, x double, y double"), ["x"], "y")
+    got = {r["rid"]: r["prediction"] for r in ensembles.backtest_forests(spark, table(rows), [2, 3], 7).collect()}
+    for fold in (2, 3):
+        forest = ensembles.fit_forest(spark, table([r for r in rows if r[1] < fold]), 7)
+        own = ensembles.mean_output(ensembles.member_outputs(forest, table([r for r in rows if r[1] == fold])), "rid")
+        for r in own.collect():
+            assert got.pop(r["rid"]) == pytest.approx(r["prediction"])
+    assert not got

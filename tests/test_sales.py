@@ -22,6 +22,7 @@ SQL_CASES = [
     (P.top_category_shares, P.TOP_CATEGORY_SHARES_SQL),
     (P.sales_chart_figures, P.SALES_CHART_FIGURES_SQL),
     (P.sales_double_count_audit, P.SALES_DOUBLE_COUNT_AUDIT_SQL),
+    (P.sales_late_arrivals, P.SALES_LATE_ARRIVALS_SQL),
 ]
 
 
