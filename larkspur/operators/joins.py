@@ -76,3 +76,18 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     # xxhash64 gives a long; the dimension side carries ints.
     salted_fact = salted_fact.withColumn("_salt", F.col("_salt").cast("int"))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
+def stream_join(fact: DataFrame, dim: DataFrame, key: str, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                salt_buckets: int = DEFAULT_SALT_BUCKETS, dim_bytes: int | None = None) -> DataFrame:
+    """Inner join of a stream to a static dimension on the column ``key``.
+
+    The keys of a stream can't be counted before they arrive, so beyond
+    ``broadcast_bytes`` every key is spread over ``salt_buckets`` sub-keys and
+    the whole dimension is copied once per sub-key."""
+    size = estimated_bytes(dim) if dim_bytes is None else dim_bytes
+    if size is not None and size <= broadcast_bytes:
+        return fact.join(F.broadcast(dim), key)
+    salt = F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets)).cast("int")
+    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return fact.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")

@@ -11,7 +11,8 @@ batch, and no event-time watermark is used, so late rows are never dropped.
 
 Every whole job takes ``(spark, base_dir)`` and an optional ``state_dir``,
 runs the stream over everything that arrived since its last run there, and
-returns the resulting table.  The ``start_*``
+returns the resulting table.  An input file counts once: one replaced under its
+old name is not read again, so new rows belong in new files.  The ``start_*``
 functions are the reusable parts: they take explicit source, table and
 checkpoint paths and a trigger.
 """
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.functions.text import clean_tokens
 from larkspur.operators import sales as S
+from larkspur.operators.joins import stream_join
 from larkspur.operators.naive_bayes import WordCountBayesModel
 from larkspur.session import work_dir
 from larkspur.sources.messages import INBOX_SCHEMA, SMS_LINES_SCHEMA, parse_labelled
@@ -117,9 +119,9 @@ def start_monthly_sales(lines: DataFrame, t: RetailTables, table_path: str, chec
     recompute that join; tables too large to keep should instead be stored
     bucketed by ``order_id``, so each micro-batch shuffles only its own lines."""
     orders = panel_orders(t) if orders is None else orders
-    enriched = (lines.select("order_id", "product_id", "price")
-                .join(S.product_categories(t), "product_id", "inner")
-                .join(orders, "order_id", "inner"))
+    sold = stream_join(lines.select("order_id", "order_item_id", "product_id", "price"), S.product_categories(t),
+                       "product_id", dim_bytes=S.product_categories_bytes(t))
+    enriched = sold.join(orders, "order_id", "inner")
     panel = (enriched.groupBy(*S.PANEL_KEYS)
              .agg(F.coalesce(F.sum(S.cents("price")), F.lit(0).cast(S.MONEY)).alias("monthly_sales")))
     return _start(panel, table_path, checkpoint, "update", available_now)
