@@ -102,6 +102,21 @@ def test_similarity_of_a_table_with_one_short_text(spark):
     assert [tuple(r) for r in got] == [(4, 1, 4)]
 
 
+
+def test_common_passages_rank_last_whatever_the_sketch_counts(spark):
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(60))) for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_key", F.xxhash64("text"))
+    common = jaccard._common_shingles(documents)
+    full = np.full(len(common), 9, dtype=np.uint16) | (common.astype(np.uint16) << 8)  # all counts alike
+    hashes_of = lambda text: jaccard.shingles_of(words_of(
+        np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)])))[0]
+    of_passage = np.isin(hashes_of(rows[0][1]), hashes_of(passage))
+    order = np.argsort(jaccard.rare_first(hashes_of(rows[0][1]), full))
+    assert of_passage.sum() == 26
+    assert of_passage[order][-26:].all()
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500)]
     got = {r["node"]: r["root"] for r in connected_components(
