@@ -222,3 +222,13 @@ def test_backtest_forest_equals_one_grown_on_the_earlier_rows(spark):
         for r in own.collect():
             assert got.pop(r["rid"]) == pytest.approx(r["prediction"])
     assert not got
+
+
+def test_rows_are_sorted_once_per_tree_not_once_per_level(monkeypatch):
+    rng, sorts = np.random.default_rng(5), []
+    x, y = rng.integers(0, 40, (600, 3)).astype(float), rng.normal(size=600)
+    for name in ("argsort", "lexsort"):
+        sort = getattr(np, name)
+        monkeypatch.setattr(np, name, lambda *args, sort=sort, **more: sorts.append(1) or sort(*args, **more))
+    tree = ensembles.grow_tree(x, y, np.ones(600))
+    assert len(tree.value) > 100 and len(sorts) == x.shape[1]
