@@ -376,3 +376,16 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
         kept = stage(spark, docs, base)
         assert kept.columns == docs.columns and kept.count() > 0, name
     assert corpus_pipeline.run(spark, base).where("n_tokens > 0").count() > 0
+
+
+def test_few_texts_without_a_family_are_shuffled(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.xxhash64("id").alias("text_key"))
+    wanted = rows.where("doc_id is null or doc_id % 100 = 7")
+    kept = jaccard.marked_rows(rows, wanted, ["doc_id", "text_key"])
+    assert wanted.exceptAll(kept).isEmpty() and 201 <= kept.count() < 250
+    assert jaccard.marked_rows(rows, wanted.limit(0), ["doc_id", "text_key"]).isEmpty()
+
+
+def test_sketch_counts_are_packed_without_loss():
+    counts = np.array([0, 1, 255, 256, 70_000, 2 ** 32 - 1])
+    assert jaccard._counts_of(jaccard._by_significance(counts)).tolist() == counts.tolist()
