@@ -232,3 +232,28 @@ def test_rows_are_sorted_once_per_tree_not_once_per_level(monkeypatch):
         monkeypatch.setattr(np, name, lambda *args, sort=sort, **more: sorts.append(1) or sort(*args, **more))
     tree = ensembles.grow_tree(x, y, np.ones(600))
     assert len(tree.value) > 100 and len(sorts) == x.shape[1]
+
+
+def test_rows_are_sorted_once_for_all_rounds_of_boosting(monkeypatch):
+    rng, sorts = np.random.default_rng(6), []
+    x, y = rng.integers(0, 40, (600, 3)).astype(float), rng.normal(size=600)
+    sort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **more: sorts.append(1) or sort(*args, **more))
+    assert len(ensembles.boost(x, y, 0.1, rounds=4)) == 4 and len(sorts) == x.shape[1]
+
+
+def test_features_of_many_values_give_the_same_tree(monkeypatch):
+    rng = np.random.default_rng(7)
+    x, y, w = rng.random((300, 2)), rng.normal(size=300), rng.random(300)
+    trees = []
+    for cells in (0, 1000):
+        monkeypatch.setattr(ensembles, "MOST_CELLS", cells)
+        trees.append(ensembles.grow_tree(x, y, w))
+    assert len(trees[0].value) > 100 and np.allclose(trees[0].predict(x), trees[1].predict(x))
+
+
+def test_rows_without_weight_are_left_out_of_the_output():
+    x, y = np.arange(40.0)[:, None] // 2, np.arange(40.0) ** 2
+    tree, output = ensembles._grow(ensembles.number_values(x), y, np.arange(40.0) % 5, 2, 6, 20)
+    seen = np.arange(40) % 5 > 0
+    assert np.isnan(output[~seen]).all() and np.array_equal(output[seen], tree.predict(x[seen]))
