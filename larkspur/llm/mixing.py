@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.tables import read_table
+from larkspur.llm.tables import read_table, small_table
 from larkspur.session import fresh_path
 
 WEIGHTS = (3, 1, 2)
@@ -27,6 +28,7 @@ MOST_COPIES = 2
 BUCKETS = 4096
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
+PATTERN = pa.field("pattern", pa.list_(pa.string()))
 
 
 def target_words(sizes: dict, weights: dict, total: float, most: float = MOST_COPIES) -> dict:
@@ -122,7 +124,8 @@ def select_documents(sized: DataFrame, wanted: dict) -> DataFrame:
     """
     spark = sized.sparkSession
     rows = sized.withColumn("_bucket", F.pmod("drawn", F.lit(BUCKETS)).cast("int"))
-    plan = spark.createDataFrame([(list(p), words) for p, words in wanted.items()], "pattern array<string>, wanted long")
+    plan = small_table(spark, [(list(p), words) for p, words in wanted.items()],
+                       pa.schema([PATTERN, ("wanted", pa.int64())]))
     sums = rows.groupBy("pattern", "_bucket").agg(F.sum("size").alias("words"))
     # A pattern has at most BUCKETS rows here.
     own = Window.partitionBy("pattern")
@@ -133,8 +136,8 @@ def select_documents(sized: DataFrame, wanted: dict) -> DataFrame:
         F.coalesce(F.min(F.when(~F.col("_fits"), F.col("_bucket"))), F.lit(BUCKETS)).alias("edge"),
         (F.first(rest) - F.coalesce(F.sum(F.when(F.col("_fits"), F.col("words"))), F.lit(0))).alias("gap"))
     edges = [tuple(r) for r in edges.collect()]  # one row for each pattern
-    planned = rows.join(F.broadcast(spark.createDataFrame(
-        edges, "pattern array<string>, copies int, edge int, gap long")), "pattern").withColumn(
+    planned = rows.join(F.broadcast(small_table(spark, edges, pa.schema(
+        [PATTERN, ("copies", pa.int32()), ("edge", pa.int32()), ("gap", pa.int64())]))), "pattern").withColumn(
         "_more", (F.col("_bucket") < F.col("edge")).cast("int"))
     few = (planned.where("size > 0").groupBy(
         "pattern", "_more", _class_of(F.col("size")), F.pmod(F.shiftright("drawn", 16), F.lit(8)))
@@ -145,7 +148,7 @@ def select_documents(sized: DataFrame, wanted: dict) -> DataFrame:
         candidates[tuple(r["pattern"]), r["_more"]].append((r["size"], r["row"]))
     changes = [change for pattern, _, _, gap in edges
                for change in close_gap(gap, candidates[tuple(pattern), 0], candidates[tuple(pattern), 1]).items()]
-    changed = F.broadcast(spark.createDataFrame(changes, "row long, _change int"))
+    changed = F.broadcast(small_table(spark, changes, pa.schema([("row", pa.int64()), ("_change", pa.int32())])))
     copies = F.col("copies") + F.col("_more") + F.coalesce("_change", F.lit(0))
     return (planned.join(changed, "row", "left").withColumn("copies", copies)
             .withColumn("taken", (F.col("size") * F.col("copies")).cast("long"))
@@ -183,8 +186,8 @@ def mix(documents: DataFrame) -> DataFrame:
     wanted = defaultdict(int)
     for (pattern, _), words in flow.items():
         wanted[pattern] += words
-    by_source = spark.createDataFrame([([s], sizes[s], float(targets[s])) for s in names],
-                                      "pattern array<string>, source_size long, target double")
+    by_source = small_table(spark, [([s], sizes[s], float(targets[s])) for s in names], pa.schema(
+        [PATTERN, ("source_size", pa.int64()), ("target", pa.float64())]))
     return select_documents(sized, wanted).join(F.broadcast(by_source), "pattern").select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
 

@@ -386,6 +386,34 @@ def test_few_texts_without_a_family_are_shuffled(spark):
     assert jaccard.marked_rows(rows, wanted.limit(0), ["doc_id", "text_key"]).isEmpty()
 
 
+def test_families_are_joined_alike_in_small_parts(spark, documents, monkeypatch):
+    whole, found = jaccard._shingled, lambda: sorted(map(tuple, jaccard.similar_documents(documents).collect()), key=str)
+    expected = found()
+    # Three texts at a time, so that families begin and end within such a part and go on in the next.
+    monkeypatch.setattr(jaccard, "_shingled", lambda batches, column: (
+        part for batch in batches for i in range(0, len(batch), 3) for part in whole([batch.slice(i, 3)], column)))
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 300)
+    assert found() == expected
+
+
+def test_texts_of_families_are_shuffled_before_they_are_cut_into_shingles(documents, monkeypatch):
+    plans = []
+
+    def components(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return connected_components(edges)
+
+    monkeypatch.setattr(jaccard, "connected_components", components)
+    jaccard.similar_documents(documents)
+    # Two steps in a row would keep two Python workers a task.
+    assert plans[-1].count("MapInArrow") == 1
+
+
+def test_mix_starts_no_python_workers_for_its_small_tables(documents):
+    plan = mixing.mix(documents)._jdf.queryExecution().toString()
+    assert "LogicalRDD" not in plan and "ExistingRDD" not in plan
+
+
 def test_sketch_counts_are_packed_without_loss():
     counts = np.array([0, 1, 255, 256, 70_000, 2 ** 32 - 1])
     assert jaccard._counts_of(jaccard._by_significance(counts)).tolist() == counts.tolist()
